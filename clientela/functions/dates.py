@@ -12,7 +12,12 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def as_of_literal(as_of: _dt.datetime | _dt.date | str | None) -> Column:
-    """The as-of instant as a ``timestamp_ntz`` literal; ``None`` means now."""
+    """The as-of instant as a ``timestamp_ntz`` literal; ``None`` means now.
+
+    A column is passed through, so each row may carry its own as-of instant.
+    """
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         return F.localtimestamp()
     if isinstance(as_of, _dt.datetime):

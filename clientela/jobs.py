@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.operators import campaigns, filters, rfm as R, sales as S, stats, stores as ST
-from clientela.plans import reports
+from clientela.operators import (campaigns, clustering, filters, quality, rfm as R, sales as S,
+                                 sketches, stats, stores as ST)
+from clientela.plans import history, reports
 from clientela.schema import DEFAULT_AS_OF
 from clientela.session import materialize, work_dir
 from clientela.sources.csv import as_text, read_csv_text, write_campaign_csv, write_rfm_csv
@@ -354,8 +355,108 @@ def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.metric_correlation(_additive(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "campaigns", "filters", "R", "S", "stats",
-    "ST", "reports", "DEFAULT_AS_OF", "materialize", "work_dir", "as_text", "read_csv_text",
-    "write_campaign_csv", "write_rfm_csv", "parse_transactions", "read_table",
-    "read_transactions", "write_transactions"}]
+# --- data quality -------------------------------------------------------------------
+
+def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each data-quality issue in the landed rows, published with the load."""
+    raw = read_table(spark, data_dir, "txn_lines")
+    counts = quality.validate_transactions(raw)
+    load = raw.agg(F.max("loaded_at").alias("loaded_until"),
+                   F.count(F.lit(1)).alias("load_rows")).first()
+    published = counts.select("*", F.lit(load["loaded_until"]).alias("loaded_until"),
+                              F.lit(load["load_rows"]).alias("load_rows"))
+    published.write.mode("overwrite").parquet(work_dir(spark, "quality-report"))
+    return counts
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean typed table and the quarantine; return the quarantine."""
+    raw = read_table(spark, data_dir, "txn_lines")
+    clean, bad = quality.split_quarantine(raw)
+    write_transactions(parse_transactions(clean, keep_raw=True), work_dir(spark, "tx-clean"))
+    path = work_dir(spark, "quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("line_key", "source_file", "reasons")
+
+
+def dedupe_reexported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First landed copy of each distinct sheet line, with its number of copies."""
+    return quality.dedupe_reexported_lines(read_table(spark, data_dir, "txn_lines"))
+
+
+# --- approximations ------------------------------------------------------------------
+
+def approx_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile edges from mergeable quantile summaries (rank error 0.01 %)."""
+    return sketches.approx_quintile_edges(R.rfm_by_rows(_filtered(spark, data_dir)))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive scores against approximate quintile edges."""
+    metrics = materialize(R.rfm_by_rows(_filtered(spark, data_dir)), "additive-metrics")
+    edges = sketches.approx_quintile_edges(metrics)
+    return R.additive_scores(metrics, edges).select(*reports.ADDITIVE_COLUMNS)
+
+
+def approx_customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store (HyperLogLog++)."""
+    return sketches.approx_customers_per_store(_filtered(spark, data_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding at least 1 % of the rows, such as walk-in accounts."""
+    return sketches.heavy_customers(_filtered(spark, data_dir))
+
+
+# --- histories -------------------------------------------------------------------------
+
+def rfm_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end additive snapshots 2013-2015, written partitioned by snapshot."""
+    tx = filters.filter_hours(read_transactions(spark, data_dir))
+    path = work_dir(spark, "rfm-snapshots")
+    history.write_snapshots(history.month_end_snapshots(tx), path)
+    return spark.read.parquet(path).select(*history.SNAPSHOT_COLUMNS)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between code-model segments from 2014 to 2015 year end."""
+    return history.segment_migration(read_transactions(spark, data_dir))
+
+
+def rfm_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive RFM inside each store with the store's own edges."""
+    return history.rfm_per_store(read_transactions(spark, data_dir))
+
+
+# --- clustering -------------------------------------------------------------------------
+
+def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Ward merges over the additive customer table."""
+    return clustering.ward_tree(_additive(spark, data_dir))
+
+
+def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's cluster in the last twelve Ward clusters."""
+    return clustering.ward_clusters(_additive(spark, data_dir))
+
+
+def customer_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean metrics of each of the twelve Ward clusters."""
+    customers = _additive(spark, data_dir)
+    labelled = clustering.ward_clusters(customers).join(customers, "customer_id")
+    return clustering.cluster_profiles(labelled)
+
+
+def approx_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward clusters built over grid cells, for very many customers."""
+    return clustering.approx_ward_clusters(_additive(spark, data_dir))
+
+
+def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report; returns the customer table with each customer's cluster."""
+    out = reports.statistical_report(read_transactions(spark, data_dir),
+                                     promotion_csv=work_dir(spark, "promotion-grid"))
+    return out["customers"].join(out["clusters"].select("customer_id", "cluster"),
+                                 "customer_id", "left")
+
+

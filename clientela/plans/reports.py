@@ -119,3 +119,34 @@ def store_hour_sales_report(tx: DataFrame, stores: Sequence[str | None] | None =
         "store_share": S.store_sales_share(filtered),
         "hour_store_matrix": S.hour_store_matrix(filtered),
     }
+
+
+def statistical_report(tx: DataFrame, stores: Sequence[str | None] | None = None,
+                       lo: int = 0, hi: int = 23,
+                       as_of: _dt.datetime | None = DEFAULT_AS_OF, clusters: int = 12,
+                       promotion_csv: str | None = None) -> dict[str, DataFrame]:
+    """The full statistical report: the main report plus distributions and clusters.
+
+    Adds round-width histograms, density curves, the correlation matrix, the
+    exact Ward tree with its cluster labels and profiles, mean scores per
+    store (both weightings), hourly and daily sales.
+    """
+    from clientela.operators import clustering, stats
+
+    out = additive_rfm_report(tx, stores, lo, hi, as_of, promotion_csv)
+    filtered = filter_stores_hours(tx, stores, lo, hi)
+    customers = out["customers"]
+    labels = clustering.ward_clusters(customers, clusters)
+    out.update({
+        "histograms_nice": stats.metric_histogram_nice(customers),
+        "density": stats.metric_density(customers),
+        "correlation": stats.metric_correlation(customers),
+        "ward_tree": clustering.ward_tree(customers),
+        "clusters": labels,
+        "cluster_profiles": clustering.cluster_profiles(labels.join(customers, "customer_id")),
+        "store_score_by_rows": ST.store_score_by_rows(filtered, customers),
+        "store_score_by_customers": ST.store_score_by_customers(filtered, customers),
+        "hourly_sales": S.sales_by_hour(filtered),
+        "daily_sales": S.daily_sales_by_store(filtered),
+    })
+    return out
