@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from clientela.operators import (campaigns, clustering, filters, quality, rfm as R, sales as S,
                                  sketches, stats, stores as ST)
-from clientela.plans import history, reports
+from clientela.plans import history, incremental, reports
 from clientela.schema import DEFAULT_AS_OF
 from clientela.session import materialize, work_dir
 from clientela.sources.csv import as_text, read_csv_text, write_campaign_csv, write_rfm_csv
 from clientela.sources.tables import (parse_transactions, read_table, read_transactions,
-                                      write_transactions)
+                                      table_glob, write_transactions)
+from clientela.streaming import landing, receipts
 
 
 def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,3 +461,87 @@ def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "customer_id", "left")
 
 
+
+
+# --- incremental and streaming ------------------------------------------------------------
+
+def incremental_rfm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed batches into a versioned customer table, 500 batches per run."""
+    raw = read_table(spark, data_dir, "txn_lines")
+    return incremental.upsert_all(spark, raw, work_dir(spark, "customer-upsert"),
+                                  batches_per_run=500)
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _stream_update(spark: SparkSession, data_dir: str, build, name: str, keys, columns):
+    root = work_dir(spark, name)
+    events = receipts.receipt_stream(spark, table_glob(data_dir, "pos_receipts"))
+    _drain(receipts.run_update_log(build(events), f"{root}/log", f"{root}/checkpoint"))
+    return receipts.latest_rows(spark, f"{root}/log", keys, columns)
+
+
+def stream_rfm_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-customer recency, frequency and net spend from the till feed."""
+    return _stream_update(spark, data_dir, receipts.customer_aggregates, "stream-rfm",
+                          ["customer_id"],
+                          ["customer_id", "last_sale_ts", "sales", "voids", "net_amount"])
+
+
+def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running net sales per store and hour of day from the till feed."""
+    return _stream_update(spark, data_dir, receipts.hourly_store_sales, "stream-hourly",
+                          ["store", "hour"], ["store", "hour", "events", "net_amount"])
+
+
+def stream_net_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sales, refunds, voids and net per store from the till feed."""
+    return _stream_update(spark, data_dir, receipts.net_sales_by_store, "stream-net",
+                          ["store"], ["store", "events", "sales", "refunds", "voids", "net"])
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that reached the feed over an hour late, per store and day."""
+    return _stream_update(spark, data_dir, receipts.late_arrivals, "stream-late",
+                          ["store", "date"], ["store", "date", "late_events", "max_delay_s"])
+
+
+def stream_dedupe_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean copy of the till feed (appended exactly once) with copy counts."""
+    root = work_dir(spark, "stream-dedupe")
+    source = table_glob(data_dir, "pos_receipts")
+    events = receipts.receipt_stream(spark, source)
+    _drain(receipts.run_append(receipts.first_arrivals(events), f"{root}/clean",
+                               f"{root}/checkpoint-clean"))
+    events = receipts.receipt_stream(spark, source)
+    _drain(receipts.run_update_log(receipts.copies_per_event(events), f"{root}/copies",
+                                   f"{root}/checkpoint-copies"))
+    clean = spark.read.parquet(f"{root}/clean")
+    copies = receipts.latest_rows(spark, f"{root}/copies", ["event_id"], ["event_id", "copies"])
+    return clean.join(copies, "event_id")
+
+
+def stream_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time windows per store, emitted when closed, plus the final close."""
+    root = work_dir(spark, "stream-windows")
+    source = table_glob(data_dir, "pos_receipts")
+    query = receipts.run_append(receipts.window_sales(receipts.receipt_stream(spark, source)),
+                                f"{root}/windows", f"{root}/checkpoint")
+    _drain(query)
+    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
+    marks = [m for m in marks if m and not m.startswith("1970")]
+    closed = spark.read.parquet(f"{root}/windows")
+    still_open = receipts.close_open_windows(spark, source, marks[-1] if marks else None)
+    return closed.unionByName(still_open)
+
+
+def stream_land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land sheet rows continuously into the typed table and a quarantine."""
+    root = work_dir(spark, "stream-landing")
+    rows = landing.landed_rows_stream(spark, table_glob(data_dir, "txn_lines"))
+    _drain(landing.start_landing(rows, f"{root}/tx", f"{root}/quarantine", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/tx").drop("order_date", "txn_time", "batch")

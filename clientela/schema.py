@@ -73,3 +73,18 @@ PLAYBOOK_MESSAGE_TEMPLATE = "¡Hola {segment}! {offer}. Disponible en {store}. 
 
 #: Estimated margin rate of the competitive map.
 MARGIN_RATE = 0.3
+
+#: Landed sheet rows (``txn_lines``), as read from the landing zone.
+TXN_LINES_SCHEMA = T.StructType([
+    T.StructField("line_key", T.LongType(), True),
+    T.StructField("source_file", T.StringType(), True),
+    T.StructField("sheet_row", T.IntegerType(), True),
+    T.StructField("loaded_at", T.TimestampType(), True),
+    T.StructField("order_id", T.StringType(), True),
+    T.StructField("customer_id", T.StringType(), True),
+    T.StructField("order_date", T.StringType(), True),
+    T.StructField("txn_time", T.StringType(), True),
+    T.StructField("store", T.StringType(), True),
+    T.StructField("category", T.StringType(), True),
+    T.StructField("sales", T.DoubleType(), True),
+])

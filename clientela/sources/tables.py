@@ -57,3 +57,13 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_transactions(tx: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a typed transaction table as Parquet with its explicit schema."""
     tx.write.mode(mode).parquet(path)
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob naming exactly one table's files.
+
+    File streams read a folder or a glob; a glob also works when the table is
+    a single Parquet file.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
