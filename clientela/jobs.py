@@ -22,6 +22,7 @@ from clientela.session import materialize, work_dir
 from clientela.sources.csv import as_text, read_csv_text, write_campaign_csv, write_rfm_csv
 from clientela.sources.tables import (parse_transactions, read_table, read_transactions,
                                       table_glob, write_transactions)
+from clientela.sources import workbooks
 from clientela.streaming import landing, receipts
 
 
@@ -545,3 +546,13 @@ def stream_land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing.landed_rows_stream(spark, table_glob(data_dir, "txn_lines"))
     _drain(landing.start_landing(rows, f"{root}/tx", f"{root}/quarantine", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/tx").drop("order_date", "txn_time", "batch")
+
+
+# --- workbook ingestion ---------------------------------------------------------------------
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every uploaded workbook's sheet into typed rows; bad files are quarantined."""
+    root = work_dir(spark, "workbooks")
+    files = read_table(spark, data_dir, "workbook_files")
+    workbooks.ingest_workbooks(files, f"{root}/rows", f"{root}/quarantine", f"{root}/processed")
+    return spark.read.parquet(f"{root}/rows")
