@@ -42,7 +42,8 @@ def attach_segment(tx: DataFrame, segments: DataFrame) -> DataFrame:
     """Each transaction row with its customer's code-model segment."""
     rows = tx.where(F.col("customer_id").isNotNull()).select(
         "line_key", "customer_id", "store", "hour", "sales")
-    return rows.join(segments.select("customer_id", "segment"), "customer_id")
+    return rows.join(segments.select("customer_id", "segment"), "customer_id").select(
+        "line_key", "customer_id", "store", "hour", "sales", "segment")
 
 
 def customer_store_totals(tx: DataFrame) -> DataFrame:
