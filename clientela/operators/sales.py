@@ -132,7 +132,7 @@ def hour_store_matrix(tx: DataFrame, stores: Sequence[str] | None = None) -> Dat
     # Store labels may differ only in case, so columns are filled by position.
     slots = [f"_s{i}" for i in range(len(stores))]
     filled = wide.toDF("hour", *slots).na.fill(0, subset=slots)
-    return filled.toDF("hour", *stores)
+    return filled.toDF("hour", *stores).orderBy("hour")
 
 
 def sales_density(tx: DataFrame) -> DataFrame:
