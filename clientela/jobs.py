@@ -119,6 +119,7 @@ def additive_rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tx = read_transactions(spark, data_dir)
     out = reports.additive_rfm_report(tx, promotion_csv=work_dir(spark, "promotion-grid"))
+    reports.write_tables(out, work_dir(spark, "additive-report"), skip=["customers"])
     return out["customers"]
 
 
@@ -156,6 +157,7 @@ def code_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = reports.code_rfm_segmentation(
         tx, offers, customers_csv=work_dir(spark, "segmentation-csv"),
         playbook_csv=work_dir(spark, "playbook-csv"))
+    reports.write_tables(out, work_dir(spark, "segmentation-report"), skip=["customers"])
     return out["customers"]
 
 
@@ -229,6 +231,7 @@ def store_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_hour_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store shares for the default selection; the hour matrix is built beside it."""
     out = reports.store_hour_sales_report(read_transactions(spark, data_dir))
+    reports.write_tables(out, work_dir(spark, "store-hour-report"))
     return out["store_share"]
 
 
@@ -458,6 +461,7 @@ def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report; returns the customer table with each customer's cluster."""
     out = reports.statistical_report(read_transactions(spark, data_dir),
                                      promotion_csv=work_dir(spark, "promotion-grid"))
+    reports.write_tables(out, work_dir(spark, "statistical-report"), skip=["customers"])
     return out["customers"].join(out["clusters"].select("customer_id", "cluster"),
                                  "customer_id", "left")
 

@@ -135,6 +135,23 @@ def hour_store_matrix(tx: DataFrame, stores: Sequence[str] | None = None) -> Dat
     return filled.toDF("hour", *stores).orderBy("hour")
 
 
+def hour_store_grid(tx: DataFrame) -> DataFrame:
+    """Long form of the hour-by-store matrix: observed hours x observed stores, 0 for holes.
+
+    The observed hours (at most 24) are listed first and exploded onto each
+    observed store; the cell sums are joined onto that grid.
+    """
+    cells = sales_by_hour_store(tx)
+    hours = sorted(r["hour"] for r in cells.select("hour").distinct().collect())
+    if not hours:
+        return cells
+    grid = cells.select("store").distinct().select(
+        F.explode(F.array(*[F.lit(h) for h in hours])).alias("hour"), "store")
+    return (grid.join(cells, ["hour", "store"], "left")
+            .select("hour", "store", F.coalesce("sales", F.lit(0).cast(MONEY_SUM_TYPE))
+                    .alias("sales")))
+
+
 def sales_density(tx: DataFrame) -> DataFrame:
     """Full hour x store grid of sales, 0 for cells without rows.
 

@@ -130,6 +130,20 @@ def segment_sales_matrix(tx: DataFrame, segments: DataFrame, by: str,
     return wide.na.fill(0, subset=list(names))
 
 
+def segment_sales_grid(tx: DataFrame, segments: DataFrame, by: str,
+                       names: Sequence[str] = SEGMENTS) -> DataFrame:
+    """Long form of :func:`segment_sales_matrix`: every (``by``, segment) cell, 0 for holes."""
+    per_customer = (tx.where(F.col("customer_id").isNotNull() & F.col(by).isNotNull())
+                    .groupBy("customer_id", by).agg(money_sum().alias("sales")))
+    cells = (per_customer.join(segments.select("customer_id", "segment"), "customer_id")
+             .groupBy(by, "segment").agg(money_sum().alias("sales")))
+    grid = cells.select(by).distinct().select(
+        by, F.explode(F.array(*[F.lit(s) for s in names])).alias("segment"))
+    return (grid.join(cells, [by, "segment"], "left")
+            .select(by, "segment", F.coalesce("sales", F.lit(0).cast("decimal(28,4)"))
+                    .alias("sales")))
+
+
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Customers per observed segment."""
     return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -20,6 +20,7 @@ from clientela.functions.dates import days_since
 from clientela.operators import rfm as R
 from clientela.operators.filters import filter_hours
 from clientela.schema import MONEY_SUM_TYPE
+from clientela.session import materialize
 
 SNAPSHOT_COLUMNS = ["snapshot", "customer_id", "recency", "frequency", "monetary", "r", "f", "m",
                     "rfm_score"]
@@ -60,6 +61,8 @@ def month_end_snapshots(tx: DataFrame, first: _dt.date = _dt.date(2013, 1, 31),
         snap.alias("snapshot"), "customer_id",
         days_since(F.col("_last"), snap.cast("timestamp_ntz")).alias("recency"),
         F.col("frequency").cast("long").alias("frequency"), "monetary")
+    # The metrics feed the edges and the scores: computed once.
+    metrics = materialize(metrics, "snapshot-metrics")
     return R.additive_scores(metrics, group_cols=["snapshot"]).select(*SNAPSHOT_COLUMNS)
 
 
@@ -78,7 +81,9 @@ def code_model_at(tx: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
     dated = tx.where(F.col("order_ts").isNotNull() & F.col("customer_id").isNotNull())
     stacked = (dated.withColumn("as_of", F.explode(F.array(*[F.lit(d) for d in dates])))
                .where(F.col("order_ts") < F.date_add("as_of", 1).cast("timestamp_ntz")))
-    metrics = R.rfm_by_orders(stacked, F.col("as_of").cast("timestamp_ntz"), group_cols=["as_of"])
+    metrics = materialize(
+        R.rfm_by_orders(stacked, F.col("as_of").cast("timestamp_ntz"), group_cols=["as_of"]),
+        "as-of-metrics")
     scored = R.code_scores(metrics, group_cols=["as_of"])
     return R.assign_segments(scored)
 
@@ -98,6 +103,6 @@ def segment_migration(tx: DataFrame, start: _dt.date = _dt.date(2014, 12, 31),
 def rfm_per_store(tx: DataFrame, lo: int = 0, hi: int = 23) -> DataFrame:
     """Additive RFM inside each store, with that store's own quintile edges."""
     rows = filter_hours(tx.where(F.col("store").isNotNull()), lo, hi)
-    metrics = R.rfm_by_rows(rows, group_cols=["store"])
+    metrics = materialize(R.rfm_by_rows(rows, group_cols=["store"]), "store-metrics")
     return R.additive_scores(metrics, group_cols=["store"]).select(
         "store", "customer_id", "recency", "frequency", "monetary", "r", "f", "m", "rfm_score")

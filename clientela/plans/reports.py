@@ -100,8 +100,8 @@ def code_rfm_segmentation(tx: DataFrame, offers: DataFrame | None = None,
     out = {
         "customers": customers,
         "segment_sizes": ST.segment_sizes(customers),
-        "store_segment": ST.segment_sales_matrix(tx, customers, "store"),
-        "hour_segment": ST.segment_sales_matrix(tx, customers, "hour"),
+        "store_segment": ST.segment_sales_grid(tx, customers, "store"),
+        "hour_segment": ST.segment_sales_grid(tx, customers, "hour"),
     }
     if offers is not None:
         playbook = campaigns.segment_playbook(offers)
@@ -113,14 +113,26 @@ def code_rfm_segmentation(tx: DataFrame, offers: DataFrame | None = None,
 
 def store_hour_sales_report(tx: DataFrame, stores: Sequence[str | None] | None = None,
                             lo: int = 0, hi: int = 23) -> dict[str, DataFrame]:
-    """Store totals with percentage shares, and the hour-by-store matrix."""
+    """Store totals with percentage shares, and the hour-by-store matrix.
+
+    The matrix is kept in long form (observed hour x observed store, 0 for
+    holes), which stores safely whatever the store labels; use
+    :func:`clientela.operators.sales.hour_store_matrix` for the wide view.
+    """
     filtered = filter_stores_hours(tx, stores, lo, hi)
     return {
         "store_share": S.store_sales_share(filtered),
-        "hour_store_matrix": S.hour_store_matrix(filtered),
+        "hour_store_matrix": S.hour_store_grid(filtered),
     }
 
 
+def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] = ()) -> None:
+    """Write every table of a report as Parquet below ``root`` (one folder each)."""
+    for name, df in tables.items():
+        if name not in skip:
+            df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+
+
 def statistical_report(tx: DataFrame, stores: Sequence[str | None] | None = None,
                        lo: int = 0, hi: int = 23,
                        as_of: _dt.datetime | None = DEFAULT_AS_OF, clusters: int = 12,
