@@ -235,6 +235,23 @@ def store_hour_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["store_share"]
 
 
+def hour_store_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide hour-by-store sales matrix (one column per store label, 0 for holes)."""
+    return S.hour_store_matrix(_filtered(spark, data_dir))
+
+
+def store_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide store-by-segment sales matrix over all transactions."""
+    return ST.segment_sales_matrix(read_transactions(spark, data_dir), _code(spark, data_dir),
+                                   "store")
+
+
+def hour_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide hour-by-segment sales matrix over all transactions."""
+    return ST.segment_sales_matrix(read_transactions(spark, data_dir), _code(spark, data_dir),
+                                   "hour")
+
+
 def category_share_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of its store's sales."""
     return S.category_share_by_store(_filtered(spark, data_dir))
