@@ -117,9 +117,9 @@ def additive_rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The side tables are built from the same rows, and the promotion grid is
     written as CSV below the checkpoint folder.
     """
-    tx = read_transactions(spark, data_dir)
-    out = reports.additive_rfm_report(tx, promotion_csv=work_dir(spark, "promotion-grid"))
-    reports.write_tables(out, work_dir(spark, "additive-report"), skip=["customers"])
+    out = reports.run_report(reports.additive_rfm_report, read_transactions(spark, data_dir),
+                             work_dir(spark, "additive-report"),
+                             promotion_csv=work_dir(spark, "promotion-grid"))
     return out["customers"]
 
 
@@ -154,10 +154,10 @@ def code_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation with side tables; the customer table and playbook go to CSV."""
     tx = read_transactions(spark, data_dir)
     offers = read_table(spark, data_dir, "playbook_offers")
-    out = reports.code_rfm_segmentation(
-        tx, offers, customers_csv=work_dir(spark, "segmentation-csv"),
-        playbook_csv=work_dir(spark, "playbook-csv"))
-    reports.write_tables(out, work_dir(spark, "segmentation-report"), skip=["customers"])
+    out = reports.run_report(reports.code_rfm_segmentation, tx,
+                             work_dir(spark, "segmentation-report"), offers,
+                             customers_csv=work_dir(spark, "segmentation-csv"),
+                             playbook_csv=work_dir(spark, "playbook-csv"))
     return out["customers"]
 
 
@@ -230,8 +230,8 @@ def store_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_hour_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store shares for the default selection; the hour matrix is built beside it."""
-    out = reports.store_hour_sales_report(read_transactions(spark, data_dir))
-    reports.write_tables(out, work_dir(spark, "store-hour-report"))
+    out = reports.run_report(reports.store_hour_sales_report, read_transactions(spark, data_dir),
+                             work_dir(spark, "store-hour-report"))
     return out["store_share"]
 
 
@@ -476,9 +476,9 @@ def approx_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report; returns the customer table with each customer's cluster."""
-    out = reports.statistical_report(read_transactions(spark, data_dir),
-                                     promotion_csv=work_dir(spark, "promotion-grid"))
-    reports.write_tables(out, work_dir(spark, "statistical-report"), skip=["customers"])
+    out = reports.run_report(reports.statistical_report, read_transactions(spark, data_dir),
+                             work_dir(spark, "statistical-report"),
+                             promotion_csv=work_dir(spark, "promotion-grid"))
     return out["customers"].join(out["clusters"].select("customer_id", "cluster"),
                                  "customer_id", "left")
 

@@ -133,6 +133,22 @@ def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] =
             df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
 
 
+def run_report(build, tx: DataFrame, root: str, *args, **kwargs) -> dict[str, DataFrame]:
+    """Build a report over ``tx`` kept in memory, write all its tables, release ``tx``.
+
+    Every side table scans the same rows, so they are parsed once.  Returns
+    the written tables read back.
+    """
+    kept = tx.persist()
+    try:
+        tables = build(kept, *args, **kwargs)
+        write_tables(tables, root)
+    finally:
+        kept.unpersist()
+    spark = tx.sparkSession
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in tables}
+
+
 def statistical_report(tx: DataFrame, stores: Sequence[str | None] | None = None,
                        lo: int = 0, hi: int = 23,
                        as_of: _dt.datetime | None = DEFAULT_AS_OF, clusters: int = 12,
