@@ -82,7 +82,7 @@ def competitive_map(tx: DataFrame, rfm: DataFrame, margin_rate: float = MARGIN_R
     """Per store: fanned-out customer spend, row-weighted score, margin and sales.
 
     ``monetary_sum`` adds a customer's total spend once per row they have in
-    the store, as the dashboard's map does; it is not store sales, which are
+    the store, as the competitive-map chart plots it; it is not store sales, which are
     reported beside it.
     """
     pairs = customer_store_totals(tx.where(F.col("store").isNotNull()))

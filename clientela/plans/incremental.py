@@ -93,24 +93,30 @@ def merge_totals(state: DataFrame | None, new: DataFrame) -> DataFrame:
         both(F.greatest, "last_loaded_at"))
 
 
-def pending_batches(raw: DataFrame, applied: DataFrame | None,
+#: Batches merged by one run; later runs take the rest.
+DEFAULT_BATCHES_PER_RUN = 1000
+
+
+def pending_batches(raw: DataFrame, applied: DataFrame | None, limit: int,
                     batch_col: str = "source_file") -> list[str]:
-    """Batch ids not applied yet, in order of their first load time."""
+    """The first ``limit`` batch ids not applied yet, in order of their first load time.
+
+    Only those ids reach the driver, however many batches are pending.
+    """
     batches = raw.groupBy(batch_col).agg(F.min("loaded_at").alias("_first"))
     if applied is not None:
         batches = batches.join(applied.select(F.col("batch").alias(batch_col)), batch_col,
                                "left_anti")
-    return [r[batch_col] for r in batches.orderBy("_first", batch_col).collect()]
+    return [r[batch_col] for r in batches.orderBy("_first", batch_col).limit(limit).collect()]
 
 
 def upsert_run(spark: SparkSession, raw: DataFrame, state_dir: str,
-               max_batches: int | None = None, batch_col: str = "source_file") -> int:
+               max_batches: int = DEFAULT_BATCHES_PER_RUN, batch_col: str = "source_file") -> int:
     """Apply pending batches (at most ``max_batches``) as one new version.
 
     Returns how many batches were applied (0 when up to date).
     """
-    pending = pending_batches(raw, applied_batches(spark, state_dir), batch_col)
-    chosen = pending[:max_batches] if max_batches else pending
+    chosen = pending_batches(raw, applied_batches(spark, state_dir), max_batches, batch_col)
     if not chosen:
         return 0
     versions = _committed_versions(spark, state_dir)
@@ -128,7 +134,8 @@ def upsert_run(spark: SparkSession, raw: DataFrame, state_dir: str,
 
 
 def upsert_all(spark: SparkSession, raw: DataFrame, state_dir: str,
-               batches_per_run: int | None = None, batch_col: str = "source_file") -> DataFrame:
+               batches_per_run: int = DEFAULT_BATCHES_PER_RUN,
+               batch_col: str = "source_file") -> DataFrame:
     """Run until every landed batch is applied; return the customer table."""
     if "://" not in state_dir and not state_dir.startswith("file:"):
         os.makedirs(state_dir, exist_ok=True)

@@ -1,4 +1,4 @@
-"""Reports: the tables behind each dashboard screen, built as one Spark job each.
+"""Reports: the set of tables each analysis screen shows, built as one Spark job each.
 
 Every report filters the transactions once, materializes the customer table
 once (it feeds the quantile edges, the scores and the joins) and derives the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for results that plain SQL can state.
+"""Cross-check SQL (DuckDB dialect) for results that plain SQL can state.
 
 Each constant computes one job's result over views named after the landed
 tables (``txn_lines``, ``pos_receipts``, ``playbook_offers``).  They restate
@@ -392,6 +392,6 @@ SELECT event_id, receipt_no, terminal_id, store, customer_id, category, kind, re
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def check_queries() -> dict[str, str]:
     """Name -> complete DuckDB statement."""
     return {name: _BASE + body for name, body in _QUERIES.items()}

@@ -1,4 +1,4 @@
-"""Jobs on the sf0.01 tables against their DuckDB reference SQL."""
+"""Jobs on the sf0.01 tables against their DuckDB cross-check SQL."""
 
 import datetime as dt
 import decimal
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from clientela import jobs
-from clientela.sql import oracle_queries
+from clientela.sql import check_queries
 
 TABLES = ["txn_lines", "pos_receipts", "workbook_files", "playbook_offers"]
 
@@ -45,11 +45,11 @@ def duck(sf_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(check_queries()))
 def test_job_matches_sql(spark, duck, sf_dir, name):
     df = getattr(jobs, name)(spark, sf_dir)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
-    cur = duck.execute(oracle_queries()[name])
+    cur = duck.execute(check_queries()[name])
     assert [d[0] for d in cur.description] == df.columns
     want = Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
     assert got == want

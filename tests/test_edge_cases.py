@@ -13,6 +13,7 @@ from conftest import landed
 
 
 def _tx(spark, lines):
+    """Typed rows from invented sheet lines (made up for each test)."""
     return parse_transactions(landed(spark, lines))
 
 

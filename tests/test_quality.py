@@ -8,6 +8,7 @@ from conftest import LANDED_SCHEMA
 
 
 def _raw(spark):
+    # Invented landed rows: copies, blanks, NaN and impossible dates, made up for the test.
     t0 = dt.datetime(2016, 1, 1)
     rows = [
         (1, "f1", 2, t0, "O1", "C1", "2015-12-01", "10:00:00", "Grifos", "A", 1.0),
