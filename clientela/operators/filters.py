@@ -67,7 +67,11 @@ def select_metrics(rfm: DataFrame, columns: Sequence[str] = ("recency", "monetar
 
 
 def with_rank(df: DataFrame, order_by: Sequence, name: str = "rank") -> DataFrame:
-    """Number the rows of a small, already limited result 1..n in ``order_by`` order."""
+    """Number the rows of a small, already limited result 1..n in ``order_by`` order.
+
+    The window has no partition key, so it is only applied to bounded tables
+    (top-k results, one row per store, segment or score).
+    """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
@@ -80,6 +84,21 @@ def top_k(df: DataFrame, order_by: Sequence, k: int, name: str = "rank") -> Data
     return with_rank(df.orderBy(*order_by).limit(k), order_by, name)
 
 
+def preview(df: DataFrame, order_by: Sequence, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of any table in ``order_by`` order, ranked 1..n."""
+    return top_k(df, list(order_by), n).select("rank", *df.columns)
+
+
+def ranked(df: DataFrame, measure: str, key: str, descending: bool = True) -> DataFrame:
+    """An aggregated table ordered by ``measure`` (ties by ``key``) with ranks 1..n.
+
+    Meant for small result tables (one row per store, segment or hour): the
+    ranking window holds all their rows in one task.
+    """
+    order = [F.desc(measure) if descending else F.asc(measure), F.asc(key)]
+    return with_rank(df, order).select("rank", *df.columns)
+
+
 def transaction_preview(tx: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest line key, ranked 1..n."""
     cols = ["line_key", "order_id", "customer_id", "order_ts", "hour",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.dates import hour_label
-from clientela.operators.filters import first_stores, top_k
+from clientela.operators.filters import first_stores, ranked, top_k
 from clientela.schema import MONEY_SUM_TYPE
 
 
@@ -202,7 +202,5 @@ def peak_valley_by_store(tx: DataFrame, k: int = 3) -> DataFrame:
 
 
 def ranked_store_sales(tx: DataFrame) -> DataFrame:
-    """Stores ranked by total sales, highest first, ties by name."""
-    per_store = sales_by_store(tx)
-    w = Window.orderBy(F.desc("sales"), F.asc("store"))
-    return per_store.select(F.row_number().over(w).cast("int").alias("rank"), "store", "sales")
+    """Stores ranked by total sales, highest first, ties by name (one row per store)."""
+    return ranked(sales_by_store(tx), "sales", "store", descending=True)

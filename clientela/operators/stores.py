@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.operators.filters import customer_stores
+from clientela.operators.filters import customer_stores, ranked
 from clientela.operators.sales import money_sum
 from clientela.schema import MARGIN_RATE, SEGMENTS
 
@@ -157,10 +157,8 @@ def segment_mean_monetary(segments: DataFrame) -> DataFrame:
 
 
 def ranked_segments(segments: DataFrame) -> DataFrame:
-    """Segments ranked by customer count, largest first, ties by name."""
-    w = Window.orderBy(F.desc("customers"), F.asc("segment"))
-    return segment_sizes(segments).select(F.row_number().over(w).cast("int").alias("rank"),
-                                          "segment", "customers")
+    """Segments ranked by customer count, largest first, ties by name (four rows)."""
+    return ranked(segment_sizes(segments), "customers", "segment", descending=True)
 
 
 def rfm_code_distribution(segments: DataFrame) -> DataFrame:
@@ -172,5 +170,6 @@ def rfm_code_distribution(segments: DataFrame) -> DataFrame:
 def rfm_score_distribution(scored: DataFrame) -> DataFrame:
     """Customers per additive total score and their share of all customers."""
     counts = scored.groupBy("rfm_score").agg(F.count(F.lit(1)).alias("customers"))
+    # At most 14 rows (scores 3..15 and null): the total is a tiny window.
     total = F.sum("customers").over(Window.partitionBy())
     return counts.withColumn("share_pct", F.col("customers") * 100.0 / total)
