@@ -533,18 +533,10 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean copy of the till feed (appended exactly once) with copy counts."""
-    root = work_dir(spark, "stream-dedupe")
-    source = table_glob(data_dir, "pos_receipts")
-    events = receipts.receipt_stream(spark, source)
-    _drain(receipts.run_append(receipts.first_arrivals(events), f"{root}/clean",
-                               f"{root}/checkpoint-clean"))
-    events = receipts.receipt_stream(spark, source)
-    _drain(receipts.run_update_log(receipts.copies_per_event(events), f"{root}/copies",
-                                   f"{root}/checkpoint-copies"))
-    clean = spark.read.parquet(f"{root}/clean")
-    copies = receipts.latest_rows(spark, f"{root}/copies", ["event_id"], ["event_id", "copies"])
-    return clean.join(copies, "event_id")
+    """Clean copy of the till feed: each event's earliest copy and its copy count."""
+    columns = [f.name for f in receipts.RECEIPT_SCHEMA.fields] + ["copies"]
+    return _stream_update(spark, data_dir, receipts.earliest_copies, "stream-dedupe",
+                          ["event_id"], columns)
 
 
 def stream_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:

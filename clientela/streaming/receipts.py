@@ -1,9 +1,12 @@
 """Structured Streaming jobs over the till event feed (``pos_receipts``).
 
 Events arrive in order of ``received_at``; a re-sent event repeats every
-column except ``received_at``.  Every job drops re-sent copies with Spark's
-stateful ``dropDuplicates`` on ``event_id``, keeping the first arrival, so
-counts never depend on how the feed is cut into micro-batches.
+column except ``received_at``.  The aggregates drop re-sent copies with
+Spark's stateful ``dropDuplicates`` on ``event_id``, keeping the first
+arrival, so counts never depend on how the feed is cut into micro-batches;
+the clean event table keeps each event's earliest-received copy through a
+stateful aggregation by event id.  Hours and dates of event times are taken
+in UTC whatever the session time zone.
 
 Running aggregates are written in *update* mode through an idempotent
 ``foreachBatch`` log: micro-batch ``b`` overwrites its own folder
@@ -59,6 +62,17 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def utc_hour(ts: str) -> F.Column:
+    """Hour of day (0-23) of an instant, in UTC."""
+    return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
+
+
+def utc_date(ts: str) -> F.Column:
+    """Calendar date of an instant, in UTC."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def _money(col: F.Column) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(NET_TYPE)
 
@@ -79,7 +93,7 @@ def customer_aggregates(events: DataFrame) -> DataFrame:
 def hourly_store_sales(events: DataFrame) -> DataFrame:
     """Per store (null its own group) and UTC hour of day: events and net amount."""
     return (first_arrivals(events)
-            .groupBy("store", F.hour("event_ts").alias("hour"))
+            .groupBy("store", utc_hour("event_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"), _money(net_amount()).alias("net_amount")))
 
 
@@ -99,7 +113,7 @@ def late_arrivals(events: DataFrame, min_delay_s: float = 3600.0) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("event_ts")) / 1e6
     return (first_arrivals(events).withColumn("_delay", delay)
             .where(F.col("_delay") > min_delay_s)
-            .groupBy("store", F.to_date("event_ts").alias("date"))
+            .groupBy("store", utc_date("event_ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("late_events"), F.max("_delay").alias("max_delay_s")))
 
 
@@ -108,6 +122,19 @@ def copies_per_event(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def earliest_copies(events: DataFrame) -> DataFrame:
+    """Per event id, its earliest-received copy and the number of copies so far.
+
+    A stateful aggregation keyed by event id, so the result does not depend
+    on how copies are spread over micro-batches or ordered inside one.
+    """
+    cols = [f.name for f in RECEIPT_SCHEMA.fields if f.name != "event_id"]
+    first = F.min_by(F.struct(*cols), "received_at")
+    return (events.groupBy("event_id")
+            .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
+            .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols], "copies"))
+
+
 def run_update_log(agg: DataFrame, log_path: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None):
     """Start ``agg`` in update mode, logging each micro-batch's changed rows.
