@@ -458,8 +458,13 @@ def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's cluster in the last twelve Ward clusters."""
-    return clustering.ward_clusters(_additive(spark, data_dir))
+    """Every customer's cluster in the last twelve Ward clusters; sizes are written beside."""
+    path = work_dir(spark, "ward-clusters")
+    clustering.ward_clusters(_additive(spark, data_dir)).write.parquet(f"{path}/labels")
+    labels = spark.read.parquet(f"{path}/labels")
+    (labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
+     .write.parquet(f"{path}/sizes"))
+    return labels
 
 
 def customer_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

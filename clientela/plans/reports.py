@@ -61,7 +61,8 @@ def additive_rfm_report(tx: DataFrame, stores: Sequence[str | None] | None = Non
     from clientela.operators.stats import metric_histogram
 
     filtered = filter_stores_hours(tx, stores, lo, hi)
-    customers = materialize(additive_customers(filtered, as_of), "additive-customers")
+    # Metrics are materialized inside; the scores are a projection over them.
+    customers = additive_customers(filtered, as_of)
     if stores is None:
         selected = list_stores(tx).where(F.col("store").isNotNull())
     else:
