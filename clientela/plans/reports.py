@@ -165,12 +165,13 @@ def statistical_report(tx: DataFrame, stores: Sequence[str | None] | None = None
     out = additive_rfm_report(tx, stores, lo, hi, as_of, promotion_csv)
     filtered = filter_stores_hours(tx, stores, lo, hi)
     customers = out["customers"]
-    labels = clustering.ward_clusters(customers, clusters)
+    leaves, n, merges = clustering.ward_model(customers)
+    labels = clustering.cluster_labels(leaves, n, merges, clusters)
     out.update({
         "histograms_nice": stats.metric_histogram_nice(customers),
         "density": stats.metric_density(customers),
         "correlation": stats.metric_correlation(customers),
-        "ward_tree": clustering.ward_tree(customers),
+        "ward_tree": clustering.tree_table(tx.sparkSession, n, merges),
         "clusters": labels,
         "cluster_profiles": clustering.cluster_profiles(labels.join(customers, "customer_id")),
         "store_score_by_rows": ST.store_score_by_rows(filtered, customers),
