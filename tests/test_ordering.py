@@ -51,3 +51,21 @@ def test_ranks_in_key_order(spark):
         got = global_rank(df, ["f", "id"], buckets=5, max_in_task=limit).collect()
         expected = {key: i + 1 for i, key in enumerate(sorted((r.f, r.id) for r in got))}
         assert all(r["rank"] == expected[(r.f, r.id)] for r in got)
+
+
+def test_paths_agree_on_customer_metrics(spark, data_root):
+    import os
+
+    from clientela.operators import rfm as R
+    from clientela.sources.tables import read_transactions
+
+    tx = read_transactions(spark, os.path.join(data_root, "sf0.01"))
+    metrics = R.rfm_by_orders(tx).persist()
+    long = R.metrics_long(metrics)
+    small = exact_quantiles(long, "value", PROBS, ["metric"]).collect()
+    large = exact_quantiles(long, "value", PROBS, ["metric"], buckets=6, max_in_task=0).collect()
+    assert sorted(small) == sorted(large)
+    in_task = global_rank(metrics, ["frequency", "customer_id"]).select("customer_id", "rank")
+    spread = global_rank(metrics, ["frequency", "customer_id"], buckets=6,
+                         max_in_task=0).select("customer_id", "rank")
+    assert in_task.exceptAll(spread).count() == 0 and spread.count() == in_task.count()
