@@ -139,18 +139,34 @@ def decode_workbook(path: str, content: bytes, sheet: str = SHEET_NAME) -> list[
         return [{"path": path, "problem": f"unreadable: {type(exc).__name__}"}]
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoder(sheet: str):
     names = [f.name for f in CELL_SCHEMA.fields]
-    for batch in batches:
-        records = []
-        for path, content in zip(batch["path"], batch["content"]):
-            records.extend(decode_workbook(path, bytes(content)))
-        yield pd.DataFrame.from_records(records, columns=names).astype(object)
 
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            records = []
+            for path, content in zip(batch["path"], batch["content"]):
+                records.extend(decode_workbook(path, bytes(content), sheet))
+            yield pd.DataFrame.from_records(records, columns=names).astype(object)
 
-def workbook_cells(files: DataFrame) -> DataFrame:
+    return decode
+
+
+def workbook_cells(files: DataFrame, sheet: str = SHEET_NAME) -> DataFrame:
     """Decode every file's sheet into raw cells (one task handles whole files)."""
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decoder(sheet), CELL_SCHEMA)
+
+
+def read_workbooks(spark, path: str, sheet: str = SHEET_NAME,
+                   glob: str = "*.xlsx") -> DataFrame:
+    """Typed rows of the named sheet of every workbook below a folder.
+
+    Files are listed by Spark's ``binaryFile`` source (recursively, matching
+    ``glob``); unreadable files and files without the sheet give no rows.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    return typed_rows(workbook_cells(files, sheet))
 
 
 def _id_text(field: str) -> F.Column:

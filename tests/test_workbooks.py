@@ -69,3 +69,15 @@ def test_ingest(spark):
     assert reasons["c.xlsx"] == "missing_sheet" and reasons["b.xlsx"].startswith("unreadable")
     assert "a.xlsx" not in reasons
     assert os.path.isdir(f"{root}/done")
+
+
+def test_read_folder(spark):
+    folder = tempfile.mkdtemp(prefix="clientela-uploads-")
+    os.makedirs(os.path.join(folder, "day1"))
+    with open(os.path.join(folder, "day1", "a.xlsx"), "wb") as out:
+        out.write(_book(rows_xml=ROWS))
+    with open(os.path.join(folder, "notes.txt"), "w") as out:
+        out.write("not a workbook")
+    rows = workbooks.read_workbooks(spark, folder).collect()
+    assert sorted(r.sheet_row for r in rows) == [2, 4]
+    assert workbooks.read_workbooks(spark, folder, sheet="Otra").count() == 0
