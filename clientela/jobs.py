@@ -19,7 +19,7 @@ from clientela.operators import (campaigns, clustering, filters, quality, rfm as
 from clientela.plans import history, incremental, reports
 from clientela.schema import DEFAULT_AS_OF
 from clientela.session import materialize, work_dir
-from clientela.sources.csv import as_text, read_csv_text, write_campaign_csv, write_rfm_csv
+from clientela.sources.csv import read_csv_text, write_campaign_csv, write_rfm_csv
 from clientela.sources.tables import (parse_transactions, read_table, read_transactions,
                                       table_glob, write_transactions)
 from clientela.sources import workbooks

@@ -78,6 +78,5 @@ def test_round_width_histogram(golden_tx):
     for v in values:
         want[v // 50] = want.get(v // 50, 0) + 1
     assert {r.bin: r.customers for r in rows} == want
-    assert clustering is not None
     assert stats.nice_width(0) == 1.0 and stats.nice_width(19.0) == 1.0
     assert stats.nice_width(21.0) == 2.0 and stats.nice_width(0.3) == 0.02

@@ -1,7 +1,5 @@
 """The 13-line sample sheet: every model and table against hand-checked values."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,7 +109,6 @@ def test_segment_matrix(golden_tx, code):
 
 
 def test_distributions(additive):
-    hist = additive.sparkSession.createDataFrame([], "x int")
     hist = stats.metric_histogram(additive).where(F.col("metric") == "monetary")
     counts = {r.bin: r.customers for r in hist.collect()}
     assert sorted(b for b, c in counts.items() if c) == [0, 1, 5, 11, 19]
@@ -147,4 +144,3 @@ def test_campaign_tables(spark, golden_tx):
                                               "offer string, channel string")
     msg = campaigns.segment_playbook(offers).first().message
     assert msg == "¡Hola Leales! Oferta de prueba. Disponible en Grifos. ¡Aprovecha hoy!"
-    assert not math.isnan(len(msg))
