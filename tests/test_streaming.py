@@ -1,5 +1,6 @@
 """Streaming jobs survive a stop and restart without losing or double counting."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -88,13 +89,16 @@ def test_window_sales_count_on_time_events(spark, feed):
     assert both.groupBy("store", "window_start").count().where("count > 1").count() == 0
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    on_time = con.execute(f"""
-        SELECT count(*) FROM (
-          SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) k
-          FROM '{src}') WHERE k = 1 AND store IS NOT NULL
-          AND epoch_us(received_at) - epoch_us(event_ts) <= 86400000000""").fetchone()[0]
-    total = both.agg(F.sum("events")).first()[0]
-    assert total >= on_time
+    bounds = con.execute(f"""
+        SELECT store, time_bucket(INTERVAL 1 HOUR, event_ts) AS w,
+               count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_ts) <= 86400000000),
+               count(*)
+        FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) k
+              FROM '{src}') WHERE k = 1 AND store IS NOT NULL GROUP BY 1, 2""").fetchall()
+    got = {(r.store, r.window_start.replace(tzinfo=None)): r.events for r in both.collect()}
+    for store, w, on_time, everything in bounds:
+        counted = got.get((store, w.astimezone(dt.timezone.utc).replace(tzinfo=None)), 0)
+        assert on_time <= counted <= everything, (store, w)
 
 
 def test_landing_stream_matches_batch(spark, data_root):
