@@ -127,11 +127,23 @@ def store_hour_sales_report(tx: DataFrame, stores: Sequence[str | None] | None =
     }
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] = ()) -> None:
-    """Write every table of a report as Parquet below ``root`` (one folder each)."""
-    for name, df in tables.items():
-        if name not in skip:
-            df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] = (),
+                 parallel: int = 4) -> None:
+    """Write every table of a report as Parquet below ``root`` (one folder each).
+
+    The tables are independent, so up to ``parallel`` write jobs are
+    submitted at once; Spark schedules their tasks side by side instead of
+    leaving executors idle between small jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+
+    names = [n for n in tables if n not in skip]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, n) for n in names]:
+            future.result()
 
 
 def run_report(build, tx: DataFrame, root: str, *args, **kwargs) -> dict[str, DataFrame]:
