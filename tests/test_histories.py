@@ -14,7 +14,9 @@ from clientela.sources.tables import read_transactions
 
 @pytest.fixture(scope="module")
 def tx(spark, data_root):
-    return read_transactions(spark, os.path.join(data_root, "sf0.001")).persist()
+    rows = read_transactions(spark, os.path.join(data_root, "sf0.001")).persist()
+    yield rows
+    rows.unpersist()
 
 
 def _upto(tx, day):

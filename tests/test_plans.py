@@ -20,7 +20,7 @@ def test_core_jobs_stay_in_the_jvm(spark, data_root):
 
 
 def test_store_predicate_and_columns_reach_the_scan(spark, data_root):
-    tx = read_transactions(spark, os.path.join(data_root, "sf0.001"))
+    tx = read_transactions(spark, os.path.join(data_root, "sf0.1"))
     df = sales.sales_by_store(filters.filter_stores_hours(tx, ["Grifos"]))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(store), EqualTo(store,Grifos)]" in plan \
