@@ -31,14 +31,16 @@ def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_stores_hours(read_transactions(spark, data_dir))
 
 
-def _additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(reports.additive_customers(_filtered(spark, data_dir)),
-                       "additive-customers")
+def _additive(spark: SparkSession, data_dir: str, keep: bool = False) -> DataFrame:
+    """Additive customer table (metrics are materialized; ``keep`` also stores the scores)."""
+    customers = reports.additive_customers(_filtered(spark, data_dir))
+    return materialize(customers, "additive-customers") if keep else customers
 
 
-def _code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(reports.code_customers(read_transactions(spark, data_dir)),
-                       "code-customers")
+def _code(spark: SparkSession, data_dir: str, keep: bool = False) -> DataFrame:
+    """Code-model customer table (``keep`` stores it for several readers)."""
+    customers = reports.code_customers(read_transactions(spark, data_dir))
+    return materialize(customers, "code-customers") if keep else customers
 
 
 # --- landing and parsing ----------------------------------------------------
@@ -469,7 +471,7 @@ def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean metrics of each of the twelve Ward clusters."""
-    customers = _additive(spark, data_dir)
+    customers = _additive(spark, data_dir, keep=True)
     labelled = clustering.ward_clusters(customers).join(customers, "customer_id")
     return clustering.cluster_profiles(labelled)
 
