@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="folder to write the result to")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on")
+    parser.add_argument("--overwrite", action="store_true",
+                        help="replace the output folder if it exists")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"clientela-{args.job}")
@@ -40,10 +42,11 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
+    mode = "overwrite" if args.overwrite else "errorifexists"
     if args.format == "csv":
-        write_csv(result, args.output)
+        write_csv(result, args.output, mode)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode(mode).parquet(args.output)
     print(f"{args.job}: wrote {spark.read.parquet(args.output).count() if args.format == 'parquet' else 'csv'} "
           f"to {args.output}")
     return 0

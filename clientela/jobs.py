@@ -345,7 +345,8 @@ def rfm_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the additive customer table as CSV and return the rows read back."""
     customers = _additive(spark, data_dir)
     path = work_dir(spark, "rfm-csv")
-    write_rfm_csv(customers, path)
+    # The export folder was made by this run; re-running the export replaces it.
+    write_rfm_csv(customers, path, mode="overwrite")
     return read_csv_text(spark, path, customers.columns)
 
 

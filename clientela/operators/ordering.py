@@ -60,8 +60,8 @@ def _range_indexed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFram
                .sortWithinPartitions(*keys)
                .withColumn(_PID, F.spark_partition_id())
                .withColumn(_POS, F.monotonically_increasing_id()))
-    path = work_dir(spark, "range-index")
-    indexed.write.mode("overwrite").parquet(path)
+    path = f"{work_dir(spark, 'range-index')}/rows"
+    indexed.write.parquet(path)
     return spark.read.parquet(path)
 
 

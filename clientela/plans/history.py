@@ -67,7 +67,12 @@ def month_end_snapshots(tx: DataFrame, first: _dt.date = _dt.date(2013, 1, 31),
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write snapshots partitioned by date; re-writing a month replaces only it."""
+    """Write snapshots partitioned by date into the snapshot table at ``path``.
+
+    This is the table's update operation: the snapshot months present in
+    ``snapshots`` replace the same months already stored (dynamic partition
+    overwrite); other months are left as they are.
+    """
     (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot").parquet(path))
 

@@ -9,17 +9,18 @@ every batch not yet applied into the current customer table:
    sales sum, max load time) -- all associative, so merging batch totals in
    any grouping equals one computation over all rows;
 3. the aggregate is full-outer-joined with the current table and written as
-   a new version, together with the log of the batches it contains;
-4. a commit marker for the version is written last.
+   a new version, together with the log of the batches it contains, in
+   folders named after the version and a fresh attempt id;
+4. a commit marker naming that attempt is written last.
 
-A run that stops before its marker leaves an uncommitted version that the
-next run ignores and overwrites, so no batch is ever applied twice and none
-is lost.
+A run that stops before its marker leaves an uncommitted attempt that later
+runs ignore (nothing is overwritten or deleted), so no batch is ever applied
+twice and none is lost.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,17 +37,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
+def _committed_versions(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every committed version, oldest first."""
     fs, path = _fs(spark, f"{state_dir.rstrip('/')}/commits")
     if not fs.exists(path):
         return []
-    return sorted(int(s.getPath().getName()[1:]) for s in fs.listStatus(path)
-                  if s.getPath().getName().startswith("v"))
+    found: dict[int, str] = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v") and "-" in name:
+            version = int(name[1:].split("-", 1)[0])
+            found.setdefault(version, name)
+    return sorted(found.items())
 
 
-def _commit(spark: SparkSession, state_dir: str, version: int) -> None:
-    fs, path = _fs(spark, f"{state_dir.rstrip('/')}/commits/v{version}")
-    fs.create(path, True).close()
+def _commit(spark: SparkSession, state_dir: str, folder: str) -> None:
+    fs, path = _fs(spark, f"{state_dir.rstrip('/')}/commits/{folder}")
+    fs.create(path, False).close()
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -54,7 +61,7 @@ def current_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     versions = _committed_versions(spark, state_dir)
     if not versions:
         return None
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/state/v{versions[-1]}")
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/state/{versions[-1][1]}")
 
 
 def applied_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -62,7 +69,7 @@ def applied_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
     versions = _committed_versions(spark, state_dir)
     if not versions:
         return None
-    paths = [f"{state_dir.rstrip('/')}/applied/v{v}" for v in versions]
+    paths = [f"{state_dir.rstrip('/')}/applied/{folder}" for _, folder in versions]
     return spark.read.parquet(*paths)
 
 
@@ -120,16 +127,17 @@ def upsert_run(spark: SparkSession, raw: DataFrame, state_dir: str,
     if not chosen:
         return 0
     versions = _committed_versions(spark, state_dir)
-    version = (versions[-1] + 1) if versions else 1
+    version = (versions[-1][0] + 1) if versions else 1
+    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
     rows = raw.join(F.broadcast(spark.createDataFrame([(b,) for b in chosen],
                                                       f"{batch_col} string")), batch_col)
     new = batch_totals(parse_transactions(rows))
     merged = merge_totals(current_state(spark, state_dir), new)
     root = state_dir.rstrip("/")
-    merged.write.mode("overwrite").parquet(f"{root}/state/v{version}")
+    merged.write.parquet(f"{root}/state/{folder}")
     (spark.createDataFrame([(b, version) for b in chosen], "batch string, version int")
-     .write.mode("overwrite").parquet(f"{root}/applied/v{version}"))
-    _commit(spark, state_dir, version)
+     .write.parquet(f"{root}/applied/{folder}"))
+    _commit(spark, state_dir, folder)
     return len(chosen)
 
 
@@ -137,8 +145,6 @@ def upsert_all(spark: SparkSession, raw: DataFrame, state_dir: str,
                batches_per_run: int = DEFAULT_BATCHES_PER_RUN,
                batch_col: str = "source_file") -> DataFrame:
     """Run until every landed batch is applied; return the customer table."""
-    if "://" not in state_dir and not state_dir.startswith("file:"):
-        os.makedirs(state_dir, exist_ok=True)
     while upsert_run(spark, raw, state_dir, batches_per_run, batch_col):
         pass
     state = current_state(spark, state_dir)

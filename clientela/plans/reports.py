@@ -128,7 +128,7 @@ def store_hour_sales_report(tx: DataFrame, stores: Sequence[str | None] | None =
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] = (),
-                 parallel: int = 4) -> None:
+                 parallel: int = 4, mode: str = "errorifexists") -> None:
     """Write every table of a report as Parquet below ``root`` (one folder each).
 
     The tables are independent, so up to ``parallel`` write jobs are
@@ -138,7 +138,7 @@ def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] =
     from concurrent.futures import ThreadPoolExecutor
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+        tables[name].write.mode(mode).parquet(f"{root.rstrip('/')}/{name}")
 
     names = [n for n in tables if n not in skip]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -9,7 +9,6 @@ single-machine runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,14 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
+    """A new, unused folder path below the checkpoint root for one job run.
+
+    Nothing exists there yet; the first write creates it.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, name: str):
@@ -82,6 +79,6 @@ def materialize(df, name: str):
     executor re-reads files instead of recomputing the upstream shuffles.
     """
     spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{work_dir(spark, name)}/rows"
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -54,8 +54,11 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_transactions(read_table(spark, data_dir, "txn_lines"))
 
 
-def write_transactions(tx: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a typed transaction table as Parquet with its explicit schema."""
+def write_transactions(tx: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a typed transaction table as Parquet with its explicit schema.
+
+    An existing table is an error unless ``mode`` says otherwise.
+    """
     tx.write.mode(mode).parquet(path)
 
 

@@ -15,7 +15,8 @@ def test_upsert_equals_full_computation(spark, data_root):
     assert incremental.upsert_run(spark, raw, state_dir, max_batches=100) == 100
     # An interrupted run: a version written without its commit marker is ignored.
     stale = incremental.merge_totals(None, incremental.batch_totals(parse_transactions(raw)))
-    stale.write.parquet(f"{state_dir}/state/v2")
+    stale.write.parquet(f"{state_dir}/state/v2-interrupted")
+    stale.write.parquet(f"{state_dir}/applied/v2-interrupted")
     state = incremental.upsert_all(spark, raw, state_dir, batches_per_run=400)
     assert incremental.upsert_run(spark, raw, state_dir) == 0
     full = incremental.batch_totals(parse_transactions(raw))

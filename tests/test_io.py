@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from clientela.sources.csv import as_text, read_csv_text, write_csv
 
 
@@ -12,7 +14,9 @@ def test_csv_round_trip(spark):
     df = spark.createDataFrame(rows, "s string, t string, n int, u string")
     path = os.path.join(tempfile.mkdtemp(prefix="clientela-csv-"), "out")
     write_csv(df, path)
-    write_csv(df, path)  # a re-run replaces the folder
+    with pytest.raises(Exception):
+        write_csv(df, path)  # an existing export is never replaced silently
+    write_csv(df, path, mode="overwrite")  # a re-run of the export replaces it
     back = read_csv_text(spark, path, df.columns)
     assert sorted(back.collect(), key=str) == sorted(as_text(df).collect(), key=str)
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
