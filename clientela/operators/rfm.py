@@ -23,6 +23,7 @@ from clientela.functions.dates import as_of_literal, days_since
 from clientela.functions.labels import recommendation_of, segment_of
 from clientela.operators.ordering import exact_quantiles, global_rank
 from clientela.schema import DEFAULT_AS_OF, METRICS, MONEY_SUM_TYPE, QUINTILE_PROBS
+from clientela.session import materialize
 
 
 def _money_sum(col: str = "sales") -> Column:
@@ -205,7 +206,8 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
     ranked = frequency_rank(rfm, group_cols)
     strict = on_duplicate_edges == "raise"
     if group_cols:
-        edges = edges.persist()
+        # A few rows per group, read by the checks and the scoring: stored once.
+        edges = materialize(edges, "code-edges")
         if strict:
             bad = (edges.groupBy(*group_cols, "metric")
                    .agg(F.count(F.lit(1)).alias("_k"), F.count_distinct("edge").alias("_d"),
