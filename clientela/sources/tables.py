@@ -34,12 +34,13 @@ def parse_transactions(txn_lines: DataFrame, keep_raw: bool = False) -> DataFram
     }
     cols = []
     for name in TX_COLUMNS:
+        kind = TX_SCHEMA[name].dataType
         if name in parsed:
-            cols.append(parsed[name].alias(name))
+            cols.append(parsed[name].cast(kind).alias(name))
         elif name in txn_lines.columns:
-            cols.append(F.col(name))
+            cols.append(F.col(name).cast(kind).alias(name))
         else:
-            cols.append(F.lit(None).cast(TX_SCHEMA[name].dataType).alias(name))
+            cols.append(F.lit(None).cast(kind).alias(name))
     if keep_raw:
         cols += [F.col("order_date"), F.col("txn_time")]
     return txn_lines.select(*cols)
