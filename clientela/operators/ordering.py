@@ -125,20 +125,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
               .select(*group_cols, F.col(value_col).cast("double").alias("_v")))
     hist = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
-    if _largest_group(hist, group_cols, max_in_task) <= max_in_task:
-        keys = group_cols + [_ALL]
-        keyed = hist.withColumn(_ALL, F.lit(0))
-        w = Window.partitionBy(*keys).orderBy("_v")
-        cum = (keyed.withColumn("_end", F.sum("_c").over(w.rowsBetween(
-                   Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-        targets = _targets(cum.select(*keys, "_n").distinct(), keys, probs)
-        ranks = targets.select(*keys, F.explode(F.array("_klo", "_khi")).alias("_k")).distinct()
-        at_rank = (cum.join(ranks, keys)
-                   .where((F.col("_k") >= F.col("_end") - F.col("_c"))
-                          & (F.col("_k") < F.col("_end")))
-                   .select(*keys, "_k", "_v"))
-        return _interpolate(targets, at_rank, keys).drop(_ALL)
+    # A group never has more distinct values than input rows, so the input
+    # size decides (one partial aggregation, no histogram needed yet).
+    if _largest_group(values, group_cols, max_in_task) <= max_in_task:
+        return _quantiles_in_task(hist, group_cols, probs)
 
     keys = group_cols + [_ALL]
     buckets = buckets or default_buckets(df)
@@ -178,6 +168,41 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     return _interpolate(_targets(totals_df, keys, probs), at_rank, keys).drop(_ALL)
 
 
+def _quantiles_in_task(hist: DataFrame, group_cols: Sequence[str],
+                       probs: Sequence[float]) -> DataFrame:
+    """Quantiles from one ordered window per group over the (value, count) histogram.
+
+    Each histogram row knows the rank range it covers and the group size, so
+    it can tell which wanted ranks it holds; only those rows survive, and one
+    small aggregation interpolates.
+    """
+    keys = list(group_cols) + [_ALL]
+    running = (Window.partitionBy(*keys).orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = (hist.withColumn(_ALL, F.lit(0))
+           .withColumn("_end", F.sum("_c").over(running))
+           .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
+    start = F.col("_end") - F.col("_c")
+    marks = []
+    for p in probs:
+        h = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        klo = F.floor(h).cast("long")
+        khi = F.least(klo + 1, F.col("_n") - 1)
+        marks.append(F.struct(
+            F.lit(float(p)).alias("p"),
+            ((klo >= start) & (klo < F.col("_end"))).alias("lo"),
+            ((khi >= start) & (khi < F.col("_end"))).alias("hi"),
+            (h - klo.cast("double")).alias("frac")))
+    hits = (cum.select(*keys, "_v", "_n", F.explode(F.array(*marks)).alias("m"))
+            .where(F.col("m.lo") | F.col("m.hi")))
+    agg = hits.groupBy(*keys, F.col("m.p").alias("p")).agg(
+        F.max(F.when(F.col("m.lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("m.hi"), F.col("_v"))).alias("_vhi"),
+        F.max("m.frac").alias("_frac"), F.max("_n").alias("n"))
+    edge = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
+    return agg.select(*group_cols, "p", edge.alias("edge"), "n")
+
+
 def _targets(totals: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Per group and p: h = p(n-1), its floor and ceiling ranks and fraction."""
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
