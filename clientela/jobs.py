@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clientela.operators import (campaigns, clustering, filters, quality, rfm as R, sales as S,
                                  sketches, stats, stores as ST)
 from clientela.plans import history, incremental, reports
-from clientela.schema import DEFAULT_AS_OF
+from clientela.schema import DEFAULT_AS_OF, TXN_LINES_SCHEMA
 from clientela.session import materialize, work_dir
 from clientela.sources.csv import read_csv_text, write_campaign_csv, write_rfm_csv
 from clientela.sources.tables import (parse_transactions, read_table, read_transactions,
@@ -439,8 +439,9 @@ def rfm_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end additive snapshots 2013-2015, written partitioned by snapshot."""
     tx = filters.filter_hours(read_transactions(spark, data_dir))
     path = work_dir(spark, "rfm-snapshots")
-    history.write_snapshots(history.month_end_snapshots(tx), path)
-    return spark.read.parquet(path).select(*history.SNAPSHOT_COLUMNS)
+    snapshots = history.month_end_snapshots(tx)
+    history.write_snapshots(snapshots, path)
+    return spark.read.schema(snapshots.schema).parquet(path).select(*history.SNAPSHOT_COLUMNS)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,11 +509,23 @@ def _drain(query) -> None:
         raise query.exception()
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing was written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _stream_update(spark: SparkSession, data_dir: str, build, name: str, keys, columns):
     root = work_dir(spark, name)
     events = receipts.receipt_stream(spark, table_glob(data_dir, "pos_receipts"))
-    _drain(receipts.run_update_log(build(events), f"{root}/log", f"{root}/checkpoint"))
-    return receipts.latest_rows(spark, f"{root}/log", keys, columns)
+    agg = build(events)
+    _drain(receipts.run_update_log(agg, f"{root}/log", f"{root}/checkpoint"))
+    log = _read_or_empty(spark, f"{root}/log", agg.schema.add("batch", "long"))
+    return receipts.latest_rows(spark, log, keys, columns)
 
 
 def stream_rfm_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,7 +569,9 @@ def stream_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     _drain(query)
     marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
     marks = [m for m in marks if m and not m.startswith("1970")]
-    closed = spark.read.parquet(f"{root}/windows")
+    closed = _read_or_empty(spark, f"{root}/windows",
+                            "store string, window_start timestamp, events bigint, "
+                            "net_amount decimal(28,2)")
     still_open = receipts.close_open_windows(spark, source, marks[-1] if marks else None)
     return closed.unionByName(still_open)
 
@@ -566,7 +581,9 @@ def stream_land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-landing")
     rows = landing.landed_rows_stream(spark, table_glob(data_dir, "txn_lines"))
     _drain(landing.start_landing(rows, f"{root}/tx", f"{root}/quarantine", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/tx").drop("order_date", "txn_time", "batch")
+    typed = _read_or_empty(spark, f"{root}/tx", parse_transactions(
+        spark.createDataFrame([], TXN_LINES_SCHEMA), keep_raw=True).schema)
+    return typed.drop("order_date", "txn_time", "batch")
 
 
 # --- workbook ingestion ---------------------------------------------------------------------
@@ -576,4 +593,5 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "workbooks")
     files = read_table(spark, data_dir, "workbook_files")
     workbooks.ingest_workbooks(files, f"{root}/rows", f"{root}/quarantine", f"{root}/processed")
-    return spark.read.parquet(f"{root}/rows")
+    return _read_or_empty(spark, f"{root}/rows",
+                          workbooks.typed_rows(spark.createDataFrame([], workbooks.CELL_SCHEMA)).schema)

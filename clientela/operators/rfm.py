@@ -241,7 +241,7 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
             for metric, by_p in found.items():
                 if len(set(by_p.values())) != len(by_p):
                     raise DuplicateEdgesError(f"repeated quintile edges of {metric}")
-            if n < 2:
+            if n == 1:
                 raise DuplicateEdgesError("rank quintiles need at least two customers")
         n_col = F.lit(n)
         joined = ranked

@@ -153,10 +153,14 @@ def run_update_log(agg: DataFrame, log_path: str, checkpoint: str,
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, log_path: str, keys: Sequence[str],
+def latest_rows(spark: SparkSession, log: str | DataFrame, keys: Sequence[str],
                 columns: Sequence[str]) -> DataFrame:
-    """The current aggregate table: each key's row from its latest logged batch."""
-    log = spark.read.parquet(log_path)
+    """The current aggregate table: each key's row from its latest logged batch.
+
+    ``log`` is the log folder or the log already read as a DataFrame.
+    """
+    if isinstance(log, str):
+        log = spark.read.parquet(log)
     latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch")
     return (log.groupBy(*keys).agg(latest.alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns if c not in keys]))
