@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clientela.functions.dates import as_of_literal, days_since
 from clientela.functions.labels import recommendation_of, segment_of
@@ -208,27 +209,11 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
     if group_cols:
         # A few rows per group, read by the checks and the scoring: stored once.
         edges = materialize(edges, "code-edges")
-        if strict:
-            bad = (edges.groupBy(*group_cols, "metric")
-                   .agg(F.count(F.lit(1)).alias("_k"), F.count_distinct("edge").alias("_d"),
-                        F.max("n").alias("_n"))
-                   .where((F.col("_k") != F.col("_d")) | (F.col("_n") < 2))
-                   .limit(1).collect())
-            if bad:
-                raise DuplicateEdgesError(
-                    f"repeated quintile edges of {bad[0]['metric']} in group "
-                    f"{[bad[0][g] for g in group_cols]}")
-        counts = edges.where(F.col("metric") == "monetary").select(
-            *group_cols, F.col("n").alias("_n")).distinct()
-        ranked = ranked.join(counts, group_cols, "left")
-        n_col = F.col("_n")
-        inner = edges.where((F.col("p") > 0.0) & (F.col("p") < 1.0))
-        wide = inner.groupBy(*group_cols).pivot("metric", ["recency", "monetary"]).agg(
-            F.sort_array(F.collect_list(F.struct("p", "edge"))))
-        w = wide.select(*group_cols, F.col("recency").alias("_re"), F.col("monetary").alias("_me"))
-        joined = ranked.join(w, group_cols, "left")
-        re = [F.col("_re")[i]["edge"] for i in range(4)]
-        me = [F.col("_me")[i]["edge"] for i in range(4)]
+        groups = edges.select(*group_cols).distinct().count()
+        if groups <= MAX_COLLECTED_GROUPS:
+            joined, n_col, re, me = _attach_collected_edges(ranked, edges, group_cols, strict)
+        else:
+            joined, n_col, re, me = _attach_joined_edges(ranked, edges, group_cols, strict)
     else:
         rows = edges.collect()
         found: dict[str, dict[float, float]] = {}
@@ -259,6 +244,66 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
                          "r", "f", "m", code.alias("rfm_code"))
 
 
+#: Grouped edge tables up to this many groups are attached by broadcast.
+MAX_COLLECTED_GROUPS = 10_000
+
+
+def _attach_collected_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[str],
+                            strict: bool):
+    """Check and attach grouped edges collected on the driver (a bounded table)."""
+    spark = ranked.sparkSession
+    per_group: dict[tuple, dict] = {}
+    for row in edges.collect():
+        g = tuple(row[c] for c in group_cols)
+        entry = per_group.setdefault(g, {"recency": {}, "monetary": {}, "n": 0})
+        entry[row["metric"]][row["p"]] = row["edge"]
+        if row["metric"] == "monetary":
+            entry["n"] = row["n"]
+    rows = []
+    for g, entry in per_group.items():
+        if strict:
+            for metric in ("recency", "monetary"):
+                values = list(entry[metric].values())
+                if len(set(values)) != len(values):
+                    raise DuplicateEdgesError(f"repeated quintile edges of {metric} in group {list(g)}")
+            if entry["n"] == 1:
+                raise DuplicateEdgesError(f"rank quintiles need two customers in group {list(g)}")
+        inner = CODE_PROBS[1:-1]
+        rows.append((*g, entry["n"], [entry["recency"].get(p) for p in inner],
+                     [entry["monetary"].get(p) for p in inner]))
+    schema = edges.select(*group_cols).schema.add("_n", T.LongType()).add(
+        "_re", T.ArrayType(T.DoubleType())).add("_me", T.ArrayType(T.DoubleType()))
+    table = spark.createDataFrame(rows, schema)
+    # At most MAX_COLLECTED_GROUPS rows, counted before: a proven bound.
+    joined = ranked.join(F.broadcast(table), group_cols, "left")
+    return (joined, F.col("_n"), [F.col("_re")[i] for i in range(4)],
+            [F.col("_me")[i] for i in range(4)])
+
+
+def _attach_joined_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[str],
+                         strict: bool):
+    """Check and attach grouped edges with Spark joins (very many groups)."""
+    if strict:
+        bad = (edges.groupBy(*group_cols, "metric")
+               .agg(F.count(F.lit(1)).alias("_k"), F.count_distinct("edge").alias("_d"),
+                    F.max("n").alias("_n"))
+               .where((F.col("_k") != F.col("_d")) | (F.col("_n") == 1))
+               .limit(1).collect())
+        if bad:
+            raise DuplicateEdgesError(
+                f"repeated quintile edges of {bad[0]['metric']} in group "
+                f"{[bad[0][g] for g in group_cols]}")
+    counts = edges.where(F.col("metric") == "monetary").select(
+        *group_cols, F.col("n").alias("_n")).distinct()
+    inner = edges.where((F.col("p") > 0.0) & (F.col("p") < 1.0))
+    wide = inner.groupBy(*group_cols).pivot("metric", ["recency", "monetary"]).agg(
+        F.sort_array(F.collect_list(F.struct("p", "edge"))))
+    w = wide.select(*group_cols, F.col("recency").alias("_re"), F.col("monetary").alias("_me"))
+    joined = ranked.join(counts, group_cols, "left").join(w, group_cols, "left")
+    return (joined, F.col("_n"), [F.col("_re")[i]["edge"] for i in range(4)],
+            [F.col("_me")[i]["edge"] for i in range(4)])
+
+
 def _ceil_div(a: Column, b: Column, times: int) -> Column:
     """ceil(times * a / b) for non-negative integers, in exact integer arithmetic."""
     num = a.cast("long") * times

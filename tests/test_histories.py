@@ -52,3 +52,11 @@ def test_migration_counts(tx):
         expected[key] = expected.get(key, 0) + 1
     assert got == expected
     assert sum(got.values()) == len(after)
+
+
+def test_grouped_edge_paths_agree(tx, monkeypatch):
+    days = [dt.date(2014, 12, 31), dt.date(2015, 12, 31)]
+    collected = history.code_model_at(tx, days).collect()
+    monkeypatch.setattr(R, "MAX_COLLECTED_GROUPS", 0)
+    joined = history.code_model_at(tx, days).collect()
+    assert sorted(collected) == sorted(joined)
