@@ -156,11 +156,32 @@ def additive_scores(rfm: DataFrame, edges: DataFrame | None = None,
         found = _collect_edges(edges)
         lits = {m: found.get(m, [None] * len(QUINTILE_PROBS)) for m in METRICS}
         return score_additive(rfm, lits)
+    groups = edges.select(*group_cols).distinct().count()
+    if groups <= MAX_COLLECTED_GROUPS:
+        return _score_collected(rfm, edges, group_cols)
     wide = edges.groupBy(*group_cols).pivot("metric", list(METRICS)).agg(
         F.sort_array(F.collect_list(F.struct("p", "edge"))))
     return _score_grouped(rfm, wide, group_cols)
 
 
+def _score_collected(rfm: DataFrame, edges: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Score against grouped edges brought to the driver (a bounded table) and broadcast."""
+    per_group: dict[tuple, dict] = {}
+    for row in edges.collect():
+        g = tuple(row[c] for c in group_cols)
+        per_group.setdefault(g, {m: {} for m in METRICS})[row["metric"]][row["p"]] = row["edge"]
+    rows = [(*g, *[[e[m].get(p) for p in QUINTILE_PROBS] for m in METRICS])
+            for g, e in per_group.items()]
+    schema = edges.select(*group_cols).schema
+    for m in METRICS:
+        schema = schema.add(f"_{m}_edges", T.ArrayType(T.DoubleType()))
+    # One row per group, counted before against MAX_COLLECTED_GROUPS.
+    table = F.broadcast(rfm.sparkSession.createDataFrame(rows, schema))
+    joined = rfm.join(table, list(group_cols), "left")
+    refs = {m: [F.col(f"_{m}_edges")[i] for i in range(len(QUINTILE_PROBS))] for m in METRICS}
+    return score_additive(joined, refs).drop(*[f"_{m}_edges" for m in METRICS])
+
+
 def _score_grouped(rfm: DataFrame, wide: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     edge_cols = [F.col(m).alias(f"_{m}_edges") for m in METRICS]
     w = wide.select(*group_cols, *edge_cols)

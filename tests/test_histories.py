@@ -60,3 +60,10 @@ def test_grouped_edge_paths_agree(tx, monkeypatch):
     monkeypatch.setattr(R, "MAX_COLLECTED_GROUPS", 0)
     joined = history.code_model_at(tx, days).collect()
     assert sorted(collected) == sorted(joined)
+
+
+def test_grouped_additive_paths_agree(tx, monkeypatch):
+    collected = history.rfm_per_store(tx).collect()
+    monkeypatch.setattr(R, "MAX_COLLECTED_GROUPS", 0)
+    joined = history.rfm_per_store(tx).collect()
+    assert sorted(collected) == sorted(joined)
