@@ -46,9 +46,14 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def _largest_group(df: DataFrame, keys: Sequence[str], cap: int) -> int:
-    """Rows of the largest group, counted up to ``cap + 1`` (enough to decide)."""
-    if not keys:
-        return df.limit(cap + 1).count()
+    """Rows of the largest group, or any number above ``cap`` once that is certain.
+
+    The whole input is counted first, up to ``cap + 1`` rows without a
+    shuffle; only a larger input is counted per group.
+    """
+    total = df.limit(cap + 1).count()
+    if not keys or total <= cap:
+        return total
     row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
     return int(row["m"] or 0)
 

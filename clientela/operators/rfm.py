@@ -156,18 +156,20 @@ def additive_scores(rfm: DataFrame, edges: DataFrame | None = None,
         found = _collect_edges(edges)
         lits = {m: found.get(m, [None] * len(QUINTILE_PROBS)) for m in METRICS}
         return score_additive(rfm, lits)
-    groups = edges.select(*group_cols).distinct().count()
-    if groups <= MAX_COLLECTED_GROUPS:
-        return _score_collected(rfm, edges, group_cols)
+    bound = MAX_COLLECTED_GROUPS * len(METRICS) * len(QUINTILE_PROBS)
+    rows = edges.limit(bound + 1).collect()
+    if len(rows) <= bound:
+        return _score_collected(rfm, edges, rows, group_cols)
     wide = edges.groupBy(*group_cols).pivot("metric", list(METRICS)).agg(
         F.sort_array(F.collect_list(F.struct("p", "edge"))))
     return _score_grouped(rfm, wide, group_cols)
 
 
-def _score_collected(rfm: DataFrame, edges: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def _score_collected(rfm: DataFrame, edges: DataFrame, edge_rows: list,
+                     group_cols: Sequence[str]) -> DataFrame:
     """Score against grouped edges brought to the driver (a bounded table) and broadcast."""
     per_group: dict[tuple, dict] = {}
-    for row in edges.collect():
+    for row in edge_rows:
         g = tuple(row[c] for c in group_cols)
         per_group.setdefault(g, {m: {} for m in METRICS})[row["metric"]][row["p"]] = row["edge"]
     rows = [(*g, *[[e[m].get(p) for p in QUINTILE_PROBS] for m in METRICS])
@@ -175,7 +177,7 @@ def _score_collected(rfm: DataFrame, edges: DataFrame, group_cols: Sequence[str]
     schema = edges.select(*group_cols).schema
     for m in METRICS:
         schema = schema.add(f"_{m}_edges", T.ArrayType(T.DoubleType()))
-    # One row per group, counted before against MAX_COLLECTED_GROUPS.
+    # One row per group, at most MAX_COLLECTED_GROUPS (the collect is capped).
     table = F.broadcast(rfm.sparkSession.createDataFrame(rows, schema))
     joined = rfm.join(table, list(group_cols), "left")
     refs = {m: [F.col(f"_{m}_edges")[i] for i in range(len(QUINTILE_PROBS))] for m in METRICS}
@@ -230,9 +232,10 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
     if group_cols:
         # A few rows per group, read by the checks and the scoring: stored once.
         edges = materialize(edges, "code-edges")
-        groups = edges.select(*group_cols).distinct().count()
-        if groups <= MAX_COLLECTED_GROUPS:
-            joined, n_col, re, me = _attach_collected_edges(ranked, edges, group_cols, strict)
+        bound = MAX_COLLECTED_GROUPS * 2 * len(CODE_PROBS)
+        rows = edges.limit(bound + 1).collect()
+        if len(rows) <= bound:
+            joined, n_col, re, me = _attach_collected_edges(ranked, edges, rows, group_cols, strict)
         else:
             joined, n_col, re, me = _attach_joined_edges(ranked, edges, group_cols, strict)
     else:
@@ -269,12 +272,12 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
 MAX_COLLECTED_GROUPS = 10_000
 
 
-def _attach_collected_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[str],
-                            strict: bool):
+def _attach_collected_edges(ranked: DataFrame, edges: DataFrame, edge_rows: list,
+                            group_cols: list[str], strict: bool):
     """Check and attach grouped edges collected on the driver (a bounded table)."""
     spark = ranked.sparkSession
     per_group: dict[tuple, dict] = {}
-    for row in edges.collect():
+    for row in edge_rows:
         g = tuple(row[c] for c in group_cols)
         entry = per_group.setdefault(g, {"recency": {}, "monetary": {}, "n": 0})
         entry[row["metric"]][row["p"]] = row["edge"]
@@ -295,7 +298,7 @@ def _attach_collected_edges(ranked: DataFrame, edges: DataFrame, group_cols: lis
     schema = edges.select(*group_cols).schema.add("_n", T.LongType()).add(
         "_re", T.ArrayType(T.DoubleType())).add("_me", T.ArrayType(T.DoubleType()))
     table = spark.createDataFrame(rows, schema)
-    # At most MAX_COLLECTED_GROUPS rows, counted before: a proven bound.
+    # At most MAX_COLLECTED_GROUPS rows (the collect above is capped): a proven bound.
     joined = ranked.join(F.broadcast(table), group_cols, "left")
     return (joined, F.col("_n"), [F.col("_re")[i] for i in range(4)],
             [F.col("_me")[i] for i in range(4)])
