@@ -80,3 +80,13 @@ def test_round_width_histogram(golden_tx):
     assert {r.bin: r.customers for r in rows} == want
     assert stats.nice_width(0) == 1.0 and stats.nice_width(19.0) == 1.0
     assert stats.nice_width(21.0) == 2.0 and stats.nice_width(0.3) == 0.02
+
+
+def test_grid_respects_the_cell_budget(golden_tx):
+    customers = reports.additive_customers(filter_stores_hours(golden_tx))
+    for budget in (1, 2, 3):
+        cells, width, _origin = clustering.grid_cells(customers, max_cells=budget)
+        assert 1 <= cells.count() <= budget and width > 0
+        assert cells.agg(F.sum("n")).first()[0] == 5
+    labels = clustering.approx_ward_clusters(customers, p=2, max_cells=2).collect()
+    assert len(labels) == 5 and {r.cluster for r in labels} <= {1, 2}
