@@ -94,3 +94,18 @@ def test_later_orders_give_negative_recency(spark):
                      ("O2", "C2", "2015-12-30", "10:00:00", "Grifos", "A", 1.0)])
     got = {r.customer_id: r.recency for r in R.rfm_by_rows(tx, dt.datetime(2015, 12, 31)).collect()}
     assert got == {"C1": -1, "C2": 1}
+
+
+def test_store_labels_differing_only_in_case(spark):
+    tx = filter_stores_hours(_tx(spark, [
+        ("O1", "C1", "2015-12-01", "10:00:00", "Grifos", "A", 1.0),
+        ("O2", "C1", "2015-12-01", "11:00:00", "GRIFOS", "A", 2.0),
+        ("O3", "C2", "2015-12-01", "11:00:00", "grifos", "A", 4.0),
+    ]))
+    wide = S.hour_store_matrix(tx)
+    assert wide.columns == ["hour", "GRIFOS", "Grifos", "grifos"]
+    rows = [tuple(float(v) if v is not None else None for v in r) for r in wide.collect()]
+    assert rows == [(10.0, 0.0, 1.0, 0.0), (11.0, 2.0, 0.0, 4.0)]
+    assert S.sales_by_store(tx).count() == 3
+    grid = S.hour_store_grid(tx)
+    assert grid.count() == 6 and float(grid.agg(F.sum("sales")).first()[0]) == 7.0
