@@ -112,3 +112,16 @@ def test_landing_stream_matches_batch(spark, data_root):
     want = parse_transactions(spark.read.parquet(src), keep_raw=True)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_window_sink_restart_writes_each_window_once(spark, feed):
+    folder, _src = feed
+    root = tempfile.mkdtemp(prefix="clientela-stream-")
+    source = os.path.join(folder, "part*")
+    for _ in range(2):
+        q = receipts.run_append(receipts.window_sales(receipts.receipt_stream(spark, source, 2)),
+                                f"{root}/w", f"{root}/ckpt")
+        q.awaitTermination()
+    closed = spark.read.parquet(f"{root}/w")
+    assert closed.count() > 0
+    assert closed.groupBy("store", "window_start").count().where("count > 1").count() == 0
