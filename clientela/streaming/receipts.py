@@ -217,3 +217,18 @@ def close_open_windows(spark: SparkSession, source: str, watermark: str | None,
         end = F.col("window_start") + F.expr(f"INTERVAL {width_s} SECONDS")
         out = out.where(end > F.lit(watermark).cast("timestamp"))
     return out
+
+
+def compact_log(spark: SparkSession, log_path: str, keys: Sequence[str],
+                columns: Sequence[str], out_path: str) -> DataFrame:
+    """Write each key's latest logged row to a new table and return it.
+
+    Long-running update logs grow by one folder per micro-batch; a compacted
+    table holds one row per key.  The log itself is left untouched, so the
+    running query is not disturbed; readers switch to the compacted table plus
+    the batches logged after it.
+    """
+    log = spark.read.parquet(log_path)
+    upto = log.agg(F.max("batch")).first()[0]
+    latest_rows(spark, log, keys, columns).withColumn("batch", F.lit(upto)).write.parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -125,3 +125,18 @@ def test_window_sink_restart_writes_each_window_once(spark, feed):
     closed = spark.read.parquet(f"{root}/w")
     assert closed.count() > 0
     assert closed.groupBy("store", "window_start").count().where("count > 1").count() == 0
+
+
+def test_compacted_log_equals_latest_rows(spark, feed):
+    folder, _src = feed
+    root = tempfile.mkdtemp(prefix="clientela-stream-")
+    source = os.path.join(folder, "part*")
+    cols = ["store", "events", "sales", "refunds", "voids", "net"]
+    q = receipts.run_update_log(
+        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
+        f"{root}/log", f"{root}/ckpt")
+    q.awaitTermination()
+    compacted = receipts.compact_log(spark, f"{root}/log", ["store"], cols, f"{root}/compacted")
+    latest = receipts.latest_rows(spark, f"{root}/log", ["store"], cols)
+    assert compacted.select(*cols).exceptAll(latest.select(*cols)).count() == 0
+    assert compacted.count() == latest.count()
