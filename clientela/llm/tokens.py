@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,13 +13,15 @@ from tokenizers import Tokenizer
 
 #: Id that closes every document.
 END_ID = 2
-#: Remembered words per task; beyond it the memory starts afresh.
-MAX_WORDS = 600_000
+#: Words in each half of a task's memory.
+MAX_WORDS = 400_000
 
 # White space as tokenizers see it: Python also counts the separators 1C to 1F.
 _CROSSING = re.compile(r" (?:[^\S\x1c-\x1f]|\Z)")
 _PIECES = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 _MARKS = ".,;:!?"
+# Words with punctuation up to this length recur often enough to be remembered as they are.
+_SHORT = 8
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,49 +30,94 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class _Words(dict):
-    """Ids, as little-endian 32-bit integers, of words that follow ``before``."""
+    """Ids, as little-endian 32-bit integers, of words that follow ``before``.
+
+    When full, the words become the older half of the memory, and those of
+    the half before that are forgotten unless they have occurred again.
+    """
 
     def __init__(self, encoder: TextEncoder, before: str) -> None:
         super().__init__()
-        self.encoder, self.before = encoder, before
+        self.encoder, self.before, self.older = encoder, before, {}
 
     def __missing__(self, word: str) -> bytes:
-        core, lines = word.rstrip(_MARKS), word.split("\n")
-        if core != word and core.isalpha():
-            ids = self[core] + self.encoder.first[word[len(core):]]
-        elif len(lines) > 1 and all(lines) and not any(c.isspace() for c in "".join(lines)):
-            first = self.encoder.first
-            ids = self[lines[0]] + b"".join(first["\n"] + first[line] for line in lines[1:])
-        else:
-            ids = self.encoder.direct(self.before + word)
+        if not word.isalpha():
+            core = word.rstrip(_MARKS)
+            if core != word and core.isalpha():
+                ids = self[core] + self.encoder.marks[word[len(core):]]
+                if len(word) <= _SHORT:
+                    self[word] = ids
+                return ids
+            lines = word.split("\n")
+            if len(lines) > 1 and all(lines) and not any(c.isspace() for c in "".join(lines)):
+                first, feed = self.encoder.first, self.encoder.marks["\n"]
+                return self[lines[0]] + b"".join(feed + first[line] for line in lines[1:])
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encoder.word(self.before, word)
         if len(self) >= MAX_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
 
+class _Spelling(dict):
+    """How the model spells each character, by code point."""
+
+    def __init__(self, split) -> None:
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelled = "".join(piece for piece, _ in self.split.pre_tokenize_str(chr(code)))
+        return spelled
+
+
+class _Marks(dict):
+    """Ids of punctuation and line breaks."""
+
+    def __init__(self, encoder: TextEncoder) -> None:
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, text: str) -> bytes:
+        self[text] = ids = self.encoder.direct(text)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer in a file does, without added special tokens.
 
-    Tokenizers of this kind never join characters across a space, so a text
-    is encoded word by word.  The spelling of a special token inside a text is
-    ordinary text.
+    Tokenizers of this kind never join characters across a space, nor letters
+    with punctuation, so a text is encoded word by word.  The spelling of a
+    special token inside a text is ordinary text.
     """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._split = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._model = tokenizer.model
+        self._model, self._spelling = tokenizer.model, _Spelling(tokenizer.pre_tokenizer)
         self.keeps_space = bool(self.direct(" "))
-        self.first = _Words(self, "")
+        self.marks, self.first = _Marks(self), _Words(self, "")
         self.later = _Words(self, " ") if self.keeps_space else self.first
 
     def direct(self, text: str) -> bytes:
         """Ids of a text by the tokenizer's own steps, nothing remembered."""
         if self._normalizer:
             text = self._normalizer.normalize_str(text)
-        return np.array([token.id for piece, _ in self._split.pre_tokenize_str(text)
-                         for token in self._model.tokenize(piece)], "<u4").tobytes()
+        return self._ids([piece for piece, _ in self._split.pre_tokenize_str(text)])
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        ids = array("I", [token.id for piece in pieces for token in self._model.tokenize(piece)])
+        return np.array(ids, "<u4").tobytes() if sys.byteorder == "big" else ids.tobytes()
+
+    def word(self, before: str, word: str) -> bytes:
+        """Ids of a word: letters only are one piece, whose split is known beforehand."""
+        text = self._normalizer.normalize_str(word) if self._normalizer else word
+        if text.isalpha():
+            return self._ids([(before + text).translate(self._spelling)])
+        return self.direct(before + word)
 
     def __call__(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null."""
