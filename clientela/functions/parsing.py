@@ -23,7 +23,7 @@ _US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 #: Time of day H:m:s, one or two digits per part, hour 0-23, minute and
 #: second 0-59.
-_TIME = r"^([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d$"
+_TIME = r"^([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 

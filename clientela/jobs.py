@@ -163,6 +163,14 @@ def code_rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["customers"]
 
 
+def segmentation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty customers of the segmentation table."""
+    customers = _code(spark, data_dir).select(
+        "customer_id", "recency", "frequency", "monetary", "r", "f", "m", "rfm_code", "segment",
+        "recommendation")
+    return filters.preview(customers, ["customer_id"], 20)
+
+
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per observed segment."""
     return ST.segment_sizes(_code(spark, data_dir))
@@ -206,8 +214,9 @@ def sales_by_hour_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_hour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sales of the first four stores in name order."""
-    return S.store_hour_profiles(_filtered(spark, data_dir))
+    """Hourly sales of the first four stores in name order, of all that the table names."""
+    stores = filters.first_stores(read_transactions(spark, data_dir), 4)
+    return S.store_hour_profiles(_filtered(spark, data_dir), stores)
 
 
 def daily_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,9 +246,23 @@ def store_hour_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["store_share"]
 
 
-def hour_store_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide hour-by-store sales matrix (one column per store label, 0 for holes)."""
-    return S.hour_store_matrix(_filtered(spark, data_dir))
+def store_hour_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-by-store sales matrix, one row per cell, 0 for holes.
+
+    Store labels that differ only in case are different stores, which columns
+    of a stored table could not be.
+    """
+    return S.hour_store_grid(_filtered(spark, data_dir).where("store is not null"))
+
+
+def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per calendar date and category."""
+    return S.daily_sales_by_category(_filtered(spark, data_dir))
+
+
+def peak_valley_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest and the quietest hours, each as one line of text."""
+    return S.peak_valley_text(_filtered(spark, data_dir))
 
 
 def store_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +338,18 @@ def store_score_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_score_by_customers(tx, reports.additive_customers(tx))
 
 
+def ranked_store_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores ranked by mean additive score, lowest first."""
+    scores = store_score_by_rows(spark, data_dir).select("store", "mean_score")
+    return ST.ranked_store_scores(scores)
+
+
+def store_chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sales and mean score per store, rounded as charts print them."""
+    return ST.store_chart_labels(store_sales_share(spark, data_dir),
+                                 store_score_by_customers(spark, data_dir))
+
+
 def competitive_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fanned-out spend, row-weighted score, margin and sales per store."""
     tx = _filtered(spark, data_dir)

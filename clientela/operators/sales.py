@@ -52,6 +52,12 @@ def daily_sales_by_store(tx: DataFrame) -> DataFrame:
     return sales_by(dated, "date", "store")
 
 
+def daily_sales_by_category(tx: DataFrame) -> DataFrame:
+    """Sales per calendar date of the order and category; gaps are not filled."""
+    dated = tx.withColumn("date", F.to_date("order_ts"))
+    return sales_by(dated, "date", "category")
+
+
 def store_hour_profiles(tx: DataFrame, stores: Sequence[str] | None = None,
                         limit: int = 4) -> DataFrame:
     """Hourly sales of the first ``limit`` stores of the selection, in its order.
@@ -184,6 +190,20 @@ def valley_hours(tx: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("rank", "hour", hour_label("hour").alias("hour_label"), "sales")
 
 
+def peak_valley_text(tx: DataFrame, k: int = 3) -> DataFrame:
+    """The labels of the k busiest and the k quietest hours in rank order, one line each.
+
+    A table without readable hours gives empty lines.
+    """
+    kinds = tx.sparkSession.createDataFrame([("peak",), ("valley",)], "kind string")
+    hours = peak_hours(tx, k).withColumn("kind", F.lit("peak")).unionByName(
+        valley_hours(tx, k).withColumn("kind", F.lit("valley")))
+    lines = hours.groupBy("kind").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "hour_label"))), lambda h: h["hour_label"]),
+        ", ").alias("hours"))
+    return kinds.join(lines, "kind", "left").select("kind", F.coalesce("hours", F.lit("")).alias("hours"))
+
+
 def peak_valley_by_store(tx: DataFrame, k: int = 3) -> DataFrame:
     """Per store, the k busiest and k quietest observed hours.
 

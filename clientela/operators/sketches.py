@@ -3,8 +3,7 @@
 * quintile edges from Spark's mergeable quantile summary
   (``percentile_approx``), whose rank error is at most n / accuracy;
 * distinct customers per store from HyperLogLog++ (``approx_count_distinct``);
-* heavy customers (a share of all rows above a threshold) from a bounded
-  sample that proposes candidates, followed by exact counts of only those.
+* heavy customers (a share of all rows above a threshold) by exact counts.
 """
 
 from __future__ import annotations
@@ -51,29 +50,14 @@ def approx_customers_per_store(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     return approx_distinct_by(tx, "store", "customer_id", "customers", rsd)
 
 
-def heavy_customers(tx: DataFrame, share: float = 0.01, sample_rows: int = 200_000,
-                    seed: int = 17) -> DataFrame:
+def heavy_customers(tx: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of the rows that have a customer.
 
-    A uniform sample of about ``sample_rows`` rows proposes as candidates the
-    customers above half the threshold in the sample (at most 2/share of
-    them); their rows are then counted exactly over the whole table.  A
-    customer at the threshold is missed only if the sample under-counts it
-    by half, which for the default sample size has negligible probability.
+    Rows are counted per customer before the shuffle, so a walk-in account
+    costs one row per task; at most ``1 / share`` customers can qualify.
     """
-    rows = tx.where(F.col("customer_id").isNotNull()).select("customer_id")
-    n = rows.count()
-    if n == 0:
-        return tx.sparkSession.createDataFrame([], "customer_id string, rows_est bigint")
-    fraction = min(1.0, sample_rows / n)
-    sample = rows.sample(False, fraction, seed) if fraction < 1.0 else rows
-    m = max(1, int(n * fraction))
-    cutoff = max(1.0, 0.5 * share * m)
-    candidates = [r["customer_id"] for r in
-                  sample.groupBy("customer_id").count().where(F.col("count") >= cutoff)
-                  .collect()]
-    if not candidates:
-        return tx.sparkSession.createDataFrame([], "customer_id string, rows_est bigint")
-    counted = (rows.where(F.col("customer_id").isin(candidates)).groupBy("customer_id")
-               .agg(F.count(F.lit(1)).alias("rows_est")))
-    return counted.where(F.col("rows_est") >= F.lit(share * n))
+    counts = (tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("rows_est")))
+    total = tx.agg(F.count("customer_id").alias("total"))
+    return (counts.join(F.broadcast(total), F.col("rows_est") >= share * F.col("total"))
+            .select("customer_id", "rows_est"))

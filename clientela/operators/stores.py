@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.operators.filters import customer_stores, ranked
+from clientela.operators.filters import customer_stores, ranked, with_rank
 from clientela.operators.sales import money_sum
 from clientela.schema import MARGIN_RATE, SEGMENTS
 
@@ -173,3 +173,16 @@ def rfm_score_distribution(scored: DataFrame) -> DataFrame:
     # At most 14 rows (scores 3..15 and null): the total is a tiny window.
     total = F.sum("customers").over(Window.partitionBy())
     return counts.withColumn("share_pct", F.col("customers") * 100.0 / total)
+
+
+def ranked_store_scores(scores: DataFrame) -> DataFrame:
+    """Stores ``(store, mean_score)`` ranked from the lowest score; missing scores come last."""
+    return with_rank(scores, [F.asc_nulls_last("mean_score"), F.asc("store")]).select(
+        "rank", "store", "mean_score")
+
+
+def store_chart_labels(shares: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each store's share and mean score to two decimals, exact halves to the even digit."""
+    return (shares.join(scores, "store", "left")
+            .select("store", F.bround("share_pct", 2).alias("share_label"),
+                    F.bround("mean_score", 2).alias("score_label")))
