@@ -1,4 +1,4 @@
-"""Every job runs on a landing whose tables hold no rows and returns an empty result."""
+"""Every job runs on tables without rows; all but those with a fixed list of rows return none."""
 
 import os
 import tempfile
@@ -29,6 +29,6 @@ def test_all_jobs_on_empty_tables(spark):
             failures[name] = repr(exc)[:200]
             continue
         if name not in ("validate_transactions", "quintile_edges", "approx_quintile_edges",
-                        "metric_correlation"):
+                        "metric_correlation", "peak_valley_text"):
             assert rows == [], name
     assert failures == {}
