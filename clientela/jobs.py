@@ -501,11 +501,15 @@ def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "ward-clusters")
     clustering.ward_clusters(_additive(spark, data_dir)).write.parquet(f"{path}/labels")
     labels = spark.read.parquet(f"{path}/labels")
-    (labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
-     .write.parquet(f"{path}/sizes"))
+    clustering.cluster_sizes(labels).write.parquet(f"{path}/sizes")
     return labels
 
 
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in each of the twelve Ward clusters."""
+    return clustering.cluster_sizes(clustering.ward_clusters(_additive(spark, data_dir)))
+
+
 def customer_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean metrics of each of the twelve Ward clusters."""
     customers = _additive(spark, data_dir, keep=True)
@@ -514,7 +518,7 @@ def customer_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ward clusters built over grid cells, for very many customers."""
+    """Ward clusters merged from k-means micro-clusters, for very many customers."""
     return clustering.approx_ward_clusters(_additive(spark, data_dir))
 
 

@@ -3,224 +3,120 @@
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a window without ``partitionBy`` sorts all rows in a
 single task.  Both break once a metric has hundreds of millions of customers.
-The operators here first measure the input:
-
-* when every group is within ``max_in_task`` rows, one ordered window per
-  group does the work (each task holds at most that many rows);
-* otherwise the classic distributed order-statistics recipe runs:
-
-  1. range-partition the rows on (group keys, order keys) into ``buckets``
-     partitions -- Spark samples the keys to pick balanced boundaries, so a
-     group holding a third of all rows is spread over many partitions;
-  2. sort inside each partition and give each row its position there;
-  3. count the rows of every (partition, group) -- a table with about
-     ``buckets`` rows that the driver turns into running offsets;
-  4. rank = offset of the partition + position inside it.
-
-  The indexed rows are written as a Parquet table below the session's
-  checkpoint folder and read back, which cuts the lineage: the counts and the
-  rows they describe cannot drift apart if a task is re-run after an executor
-  is lost.  Sampling only affects balance; the result is always exact.
+The operators here use distributed order statistics, at every input size:
+
+1. range-partition the rows on (group keys, order keys) -- Spark samples the
+   keys to pick balanced boundaries, so a group holding a third of all rows is
+   spread over many partitions, and adaptive execution merges small ones;
+2. sort inside each partition and give each row its position there;
+3. count the rows of every block (one group's rows in one partition); a
+   running sum over each group's blocks tells how many rows precede a block;
+4. rank = rows before the block + position inside it.
+
+The indexed rows are written as a Parquet table below the session's
+checkpoint folder and read back, which cuts the lineage: the counts and the
+rows they describe cannot drift apart if a task is re-run after an executor
+is lost.  Sampling only affects balance; the result is always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.session import work_dir
+from clientela.session import materialize
 
 _PID = "_pid"
 _POS = "_pos"
 _ALL = "_all"
 
-#: Largest group that may be ordered inside one task.
-MAX_IN_TASK = 2_000_000
 
+def _range_indexed(df: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys``, with partition and position.
 
-def default_buckets(df: DataFrame) -> int:
-    """Range buckets to use: the session's shuffle partition count."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
+    Without ``buckets`` the session's shuffle partition count applies and
+    adaptive execution may merge neighbouring small partitions.
+    """
+    spread = (df.repartitionByRange(buckets, *keys) if buckets
+              else df.repartitionByRange(*keys))
+    return materialize(spread.sortWithinPartitions(*keys)
+                       .withColumn(_PID, F.spark_partition_id())
+                       .withColumn(_POS, F.monotonically_increasing_id()), "range-index")
 
-def _largest_group(df: DataFrame, keys: Sequence[str], cap: int) -> int:
-    """Rows of the largest group, or any number above ``cap`` once that is certain.
 
-    The whole input is counted first, up to ``cap + 1`` rows without a
-    shuffle; only a larger input is counted per group.
-    """
-    total = df.limit(cap + 1).count()
-    if not keys or total <= cap:
-        return total
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def _range_indexed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Rows range-partitioned and sorted on ``keys``, with partition and position."""
-    spark = df.sparkSession
-    indexed = (df.repartitionByRange(buckets, *[F.col(k) for k in keys])
-               .sortWithinPartitions(*keys)
-               .withColumn(_PID, F.spark_partition_id())
-               .withColumn(_POS, F.monotonically_increasing_id()))
-    path = f"{work_dir(spark, 'range-index')}/rows"
-    indexed.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _offsets(stats_rows, group_cols: Sequence[str], size: str) -> dict:
-    """{(group..., pid): rows of the group in earlier partitions} from collected stats."""
-    running: dict[tuple, int] = {}
-    out = {}
-    for row in sorted(stats_rows, key=lambda r: r[_PID]):
-        g = tuple(row[c] for c in group_cols)
-        out[g + (row[_PID],)] = running.get(g, 0)
-        running[g] = running.get(g, 0) + row[size]
-    return out
+def _blocks(indexed: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """Per (group, partition): first position, rows, rows of the group before it, group size."""
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    return (indexed.groupBy(*keys, _PID).agg(rows.alias("_rows"), F.min(_POS).alias("_first"))
+            .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+            .withColumn("_n", F.sum("_rows").over(group)))
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                name: str = "rank", buckets: int | None = None,
-                max_in_task: int = MAX_IN_TASK) -> DataFrame:
+                name: str = "rank", buckets: int | None = None) -> DataFrame:
     """1-based rank of each row within its group in ``order_cols`` order.
 
     ``order_cols`` must be unique within a group (end them with the row key)
     and group keys must be non-null; ranks then run 1..n without gaps.
     """
-    group_cols = list(group_cols)
-    if _largest_group(df, group_cols, max_in_task) <= max_in_task:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    spark = df.sparkSession
-    keys = group_cols + [_ALL]
-    buckets = buckets or default_buckets(df)
-    indexed = _range_indexed(df.withColumn(_ALL, F.lit(0)), keys + list(order_cols), buckets)
-    stats = (indexed.groupBy(_PID, *keys)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min(_POS).alias("_first")).collect())
-    before = _offsets(stats, keys, "_rows")
-    shift = [(*[r[k] for k in keys], r[_PID],
-              before[tuple(r[k] for k in keys) + (r[_PID],)] - r["_first"]) for r in stats]
-    schema = indexed.select(*keys, _PID).schema.add("_shift", "long")
-    # One row per (group, partition): bounded by the bucket count plus groups.
-    shifts = F.broadcast(spark.createDataFrame(shift, schema))
-    rank = (F.col(_POS) + F.col("_shift") + 1).alias(name)
-    return indexed.join(shifts, [*keys, _PID]).select(*df.columns, rank)
+    keys = [*group_cols, _ALL]
+    indexed = _range_indexed(df.withColumn(_ALL, F.lit(0)), [*keys, *order_cols], buckets)
+    blocks = _blocks(indexed, keys, F.count(F.lit(1)))
+    rank = (F.col(_POS) - F.col("_first") + F.col("_before") + 1).cast("long")
+    return indexed.join(blocks, [*keys, _PID]).select(*df.columns, rank.alias(name))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int | None = None,
-                    max_in_task: int = MAX_IN_TASK) -> DataFrame:
+                    group_cols: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Type-7 (linearly interpolated) quantiles of ``value_col`` per group.
 
     With a group's n non-null values sorted as v[0..n-1] and h = p(n-1), the
     result is v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]),
     computed on doubles.  Returns ``(*group_cols, p, edge, n)`` for every
     group with at least one non-null value (n = its non-null count); group
-    keys must be non-null and their number modest (one small row per group
-    and partition reaches the driver).
+    keys must be non-null.
 
     Values are first collapsed to a (value, count) histogram, so repeated
-    values cost nothing.
-    """
-    group_cols = list(group_cols)
-    spark = df.sparkSession
-    values = (df.where(F.col(value_col).isNotNull())
-              .select(*group_cols, F.col(value_col).cast("double").alias("_v")))
-    hist = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
-
-    # A group never has more distinct values than input rows, so the input
-    # size decides (one partial aggregation, no histogram needed yet).
-    if _largest_group(values, group_cols, max_in_task) <= max_in_task:
-        return _quantiles_in_task(hist, group_cols, probs)
-
-    keys = group_cols + [_ALL]
-    buckets = buckets or default_buckets(df)
-    indexed = _range_indexed(hist.withColumn(_ALL, F.lit(0)), keys + ["_v"], buckets)
-    stats = indexed.groupBy(_PID, *keys).agg(F.sum("_c").alias("_rows")).collect()
-    before = _offsets(stats, keys, "_rows")
-    totals: dict[tuple, int] = {}
-    for r in stats:
-        g = tuple(r[k] for k in keys)
-        totals[g] = totals.get(g, 0) + r["_rows"]
-    # Locate the partition of every wanted rank on the driver (a few per group).
-    located = []
-    for g, n in totals.items():
-        ranks = set()
-        for p in probs:
-            klo = int((float(p) * float(n - 1)) // 1)
-            ranks |= {klo, min(klo + 1, n - 1)}
-        for r in stats:
-            if tuple(r[c] for c in keys) != g:
-                continue
-            start = before[g + (r[_PID],)]
-            located += [(*g, r[_PID], start, k) for k in ranks
-                        if start <= k < start + r["_rows"]]
-    pids = sorted({row[len(keys)] for row in located})
-    schema = indexed.select(*keys, _PID).schema.add("_before", "long").add("_k", "long")
-    located_df = F.broadcast(spark.createDataFrame(located, schema))
-    w = (Window.partitionBy(*keys, _PID).orderBy("_v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (indexed.where(F.col(_PID).isin(pids))
-           .withColumn("_end", F.sum("_c").over(w)))
-    at_rank = (cum.join(located_df, [*keys, _PID])
-               .where((F.col("_k") >= F.col("_before") + F.col("_end") - F.col("_c"))
-                      & (F.col("_k") < F.col("_before") + F.col("_end")))
-               .select(*keys, "_k", "_v"))
-    n_schema = indexed.select(*keys).schema.add("_n", "long")
-    totals_df = spark.createDataFrame([(*g, n) for g, n in totals.items()], n_schema)
-    return _interpolate(_targets(totals_df, keys, probs), at_rank, keys).drop(_ALL)
-
-
-def _quantiles_in_task(hist: DataFrame, group_cols: Sequence[str],
-                       probs: Sequence[float]) -> DataFrame:
-    """Quantiles from one ordered window per group over the (value, count) histogram.
-
-    Each histogram row knows the rank range it covers and the group size, so
-    it can tell which wanted ranks it holds; only those rows survive, and one
-    small aggregation interpolates.
+    values cost nothing, and only the blocks that hold a wanted rank are read
+    again.
     """
-    keys = list(group_cols) + [_ALL]
-    running = (Window.partitionBy(*keys).orderBy("_v")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (hist.withColumn(_ALL, F.lit(0))
-           .withColumn("_end", F.sum("_c").over(running))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    start = F.col("_end") - F.col("_c")
-    marks = []
+    keys = [*group_cols, _ALL]
+    hist = (df.where(F.col(value_col).isNotNull())
+            .select(*group_cols, F.lit(0).alias(_ALL), F.col(value_col).cast("double").alias("_v"))
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    indexed = _range_indexed(hist, [*keys, "_v"], buckets)
+
+    def within(rank: Column, start: Column, end: Column) -> Column:
+        return (rank >= start) & (rank < end)
+
+    wanted = []
     for p in probs:
         h = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
-        klo = F.floor(h).cast("long")
-        khi = F.least(klo + 1, F.col("_n") - 1)
-        marks.append(F.struct(
-            F.lit(float(p)).alias("p"),
-            ((klo >= start) & (klo < F.col("_end"))).alias("lo"),
-            ((khi >= start) & (khi < F.col("_end"))).alias("hi"),
-            (h - klo.cast("double")).alias("frac")))
-    hits = (cum.select(*keys, "_v", "_n", F.explode(F.array(*marks)).alias("m"))
+        low = F.floor(h).cast("long")
+        wanted.append((float(p), low, F.least(low + 1, F.col("_n") - 1), h - low.cast("double")))
+    block_end = F.col("_before") + F.col("_rows")
+    holds_any = reduce(or_, [within(rank, F.col("_before"), block_end)
+                             for _, low, high, _ in wanted for rank in (low, high)])
+    near = indexed.join(_blocks(indexed, keys, F.sum("_c")).where(holds_any), [*keys, _PID])
+
+    running = (Window.partitionBy(*keys, _PID).orderBy("_v")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    end = F.col("_end")
+    start = end - F.col("_c")
+    marks = F.array(*[F.struct(F.lit(p).alias("p"), within(low, start, end).alias("lo"),
+                               within(high, start, end).alias("hi"), frac.alias("frac"))
+                      for p, low, high, frac in wanted])
+    hits = (near.withColumn("_end", F.col("_before") + F.sum("_c").over(running))
+            .select(*keys, "_v", "_n", F.explode(marks).alias("m"))
             .where(F.col("m.lo") | F.col("m.hi")))
-    agg = hits.groupBy(*keys, F.col("m.p").alias("p")).agg(
+    found = hits.groupBy(*keys, F.col("m.p").alias("p")).agg(
         F.max(F.when(F.col("m.lo"), F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("m.hi"), F.col("_v"))).alias("_vhi"),
         F.max("m.frac").alias("_frac"), F.max("_n").alias("n"))
     edge = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return agg.select(*group_cols, "p", edge.alias("edge"), "n")
-
-
-def _targets(totals: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Per group and p: h = p(n-1), its floor and ceiling ranks and fraction."""
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    return (totals.select(*group_cols, "_n", F.explode(probs_col).alias("p"))
-            .withColumn("_h", F.col("p") * (F.col("_n") - 1).cast("double"))
-            .withColumn("_klo", F.floor("_h").cast("long"))
-            .withColumn("_khi", F.least(F.col("_klo") + 1, F.col("_n") - 1))
-            .withColumn("_frac", F.col("_h") - F.col("_klo").cast("double")))
-
-
-def _interpolate(targets: DataFrame, at_rank: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    lo = at_rank.select(*group_cols, F.col("_k").alias("_klo"), F.col("_v").alias("_vlo"))
-    hi = at_rank.select(*group_cols, F.col("_k").alias("_khi"), F.col("_v").alias("_vhi"))
-    out = targets.join(lo, [*group_cols, "_klo"]).join(hi, [*group_cols, "_khi"])
-    edge = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*group_cols, "p", edge.alias("edge"), F.col("_n").alias("n"))
+    return found.select(*group_cols, "p", edge.alias("edge"), "n")

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clientela.functions.dates import as_of_literal, days_since
 from clientela.functions.labels import recommendation_of, segment_of
@@ -156,39 +155,16 @@ def additive_scores(rfm: DataFrame, edges: DataFrame | None = None,
         found = _collect_edges(edges)
         lits = {m: found.get(m, [None] * len(QUINTILE_PROBS)) for m in METRICS}
         return score_additive(rfm, lits)
-    bound = MAX_COLLECTED_GROUPS * len(METRICS) * len(QUINTILE_PROBS)
-    rows = edges.limit(bound + 1).collect()
-    if len(rows) <= bound:
-        return _score_collected(rfm, edges, rows, group_cols)
     wide = edges.groupBy(*group_cols).pivot("metric", list(METRICS)).agg(
         F.sort_array(F.collect_list(F.struct("p", "edge"))))
     return _score_grouped(rfm, wide, group_cols)
 
 
-def _score_collected(rfm: DataFrame, edges: DataFrame, edge_rows: list,
-                     group_cols: Sequence[str]) -> DataFrame:
-    """Score against grouped edges brought to the driver (a bounded table) and broadcast."""
-    per_group: dict[tuple, dict] = {}
-    for row in edge_rows:
-        g = tuple(row[c] for c in group_cols)
-        per_group.setdefault(g, {m: {} for m in METRICS})[row["metric"]][row["p"]] = row["edge"]
-    rows = [(*g, *[[e[m].get(p) for p in QUINTILE_PROBS] for m in METRICS])
-            for g, e in per_group.items()]
-    schema = edges.select(*group_cols).schema
-    for m in METRICS:
-        schema = schema.add(f"_{m}_edges", T.ArrayType(T.DoubleType()))
-    # One row per group, at most MAX_COLLECTED_GROUPS (the collect is capped).
-    table = F.broadcast(rfm.sparkSession.createDataFrame(rows, schema))
-    joined = rfm.join(table, list(group_cols), "left")
-    refs = {m: [F.col(f"_{m}_edges")[i] for i in range(len(QUINTILE_PROBS))] for m in METRICS}
-    return score_additive(joined, refs).drop(*[f"_{m}_edges" for m in METRICS])
-
-
 def _score_grouped(rfm: DataFrame, wide: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     edge_cols = [F.col(m).alias(f"_{m}_edges") for m in METRICS]
     w = wide.select(*group_cols, *edge_cols)
     joined = rfm.join(w, list(group_cols), "left")
-    refs = {m: [F.col(f"_{m}_edges")[i]["edge"] for i in range(len(QUINTILE_PROBS))]
+    refs = {m: [F.get(f"_{m}_edges", F.lit(i))["edge"] for i in range(len(QUINTILE_PROBS))]
             for m in METRICS}
     scored = score_additive(joined, refs)
     return scored.drop(*[f"_{m}_edges" for m in METRICS])
@@ -232,12 +208,7 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
     if group_cols:
         # A few rows per group, read by the checks and the scoring: stored once.
         edges = materialize(edges, "code-edges")
-        bound = MAX_COLLECTED_GROUPS * 2 * len(CODE_PROBS)
-        rows = edges.limit(bound + 1).collect()
-        if len(rows) <= bound:
-            joined, n_col, re, me = _attach_collected_edges(ranked, edges, rows, group_cols, strict)
-        else:
-            joined, n_col, re, me = _attach_joined_edges(ranked, edges, group_cols, strict)
+        joined, n_col, re, me = _attach_edges(ranked, edges, group_cols, strict)
     else:
         rows = edges.collect()
         found: dict[str, dict[float, float]] = {}
@@ -268,45 +239,8 @@ def code_scores(rfm: DataFrame, group_cols: Sequence[str] = (),
                          "r", "f", "m", code.alias("rfm_code"))
 
 
-#: Grouped edge tables up to this many groups are attached by broadcast.
-MAX_COLLECTED_GROUPS = 10_000
-
-
-def _attach_collected_edges(ranked: DataFrame, edges: DataFrame, edge_rows: list,
-                            group_cols: list[str], strict: bool):
-    """Check and attach grouped edges collected on the driver (a bounded table)."""
-    spark = ranked.sparkSession
-    per_group: dict[tuple, dict] = {}
-    for row in edge_rows:
-        g = tuple(row[c] for c in group_cols)
-        entry = per_group.setdefault(g, {"recency": {}, "monetary": {}, "n": 0})
-        entry[row["metric"]][row["p"]] = row["edge"]
-        if row["metric"] == "monetary":
-            entry["n"] = row["n"]
-    rows = []
-    for g, entry in per_group.items():
-        if strict:
-            for metric in ("recency", "monetary"):
-                values = list(entry[metric].values())
-                if len(set(values)) != len(values):
-                    raise DuplicateEdgesError(f"repeated quintile edges of {metric} in group {list(g)}")
-            if entry["n"] == 1:
-                raise DuplicateEdgesError(f"rank quintiles need two customers in group {list(g)}")
-        inner = CODE_PROBS[1:-1]
-        rows.append((*g, entry["n"], [entry["recency"].get(p) for p in inner],
-                     [entry["monetary"].get(p) for p in inner]))
-    schema = edges.select(*group_cols).schema.add("_n", T.LongType()).add(
-        "_re", T.ArrayType(T.DoubleType())).add("_me", T.ArrayType(T.DoubleType()))
-    table = spark.createDataFrame(rows, schema)
-    # At most MAX_COLLECTED_GROUPS rows (the collect above is capped): a proven bound.
-    joined = ranked.join(F.broadcast(table), group_cols, "left")
-    return (joined, F.col("_n"), [F.col("_re")[i] for i in range(4)],
-            [F.col("_me")[i] for i in range(4)])
-
-
-def _attach_joined_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[str],
-                         strict: bool):
-    """Check and attach grouped edges with Spark joins (very many groups)."""
+def _attach_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[str], strict: bool):
+    """Check each group's edges and join them to its customers."""
     if strict:
         bad = (edges.groupBy(*group_cols, "metric")
                .agg(F.count(F.lit(1)).alias("_k"), F.count_distinct("edge").alias("_d"),
@@ -324,8 +258,8 @@ def _attach_joined_edges(ranked: DataFrame, edges: DataFrame, group_cols: list[s
         F.sort_array(F.collect_list(F.struct("p", "edge"))))
     w = wide.select(*group_cols, F.col("recency").alias("_re"), F.col("monetary").alias("_me"))
     joined = ranked.join(counts, group_cols, "left").join(w, group_cols, "left")
-    return (joined, F.col("_n"), [F.col("_re")[i]["edge"] for i in range(4)],
-            [F.col("_me")[i]["edge"] for i in range(4)])
+    re, me = ([F.get(c, F.lit(i))["edge"] for i in range(4)] for c in ("_re", "_me"))
+    return joined, F.col("_n"), re, me
 
 
 def _ceil_div(a: Column, b: Column, times: int) -> Column:

@@ -169,21 +169,21 @@ def statistical_report(tx: DataFrame, stores: Sequence[str | None] | None = None
     """The full statistical report: the main report plus distributions and clusters.
 
     Adds round-width histograms, density curves, the correlation matrix, the
-    exact Ward tree with its cluster labels and profiles, mean scores per
-    store (both weightings), hourly and daily sales.
+    Ward tree over customer micro-clusters with every customer's cluster and
+    the cluster profiles, mean scores per store (both weightings), hourly and
+    daily sales.
     """
     from clientela.operators import clustering, stats
 
     out = additive_rfm_report(tx, stores, lo, hi, as_of, promotion_csv)
     filtered = filter_stores_hours(tx, stores, lo, hi)
     customers = out["customers"]
-    leaves, n, merges = clustering.ward_model(customers)
-    labels = clustering.cluster_labels(leaves, n, merges, clusters)
+    tree, labels = clustering.merge_micro_clusters(clustering.micro_clusters(customers), clusters)
     out.update({
         "histograms_nice": stats.metric_histogram_nice(customers),
         "density": stats.metric_density(customers),
         "correlation": stats.metric_correlation(customers),
-        "ward_tree": clustering.tree_table(tx.sparkSession, n, merges),
+        "ward_tree": tree,
         "clusters": labels,
         "cluster_profiles": clustering.cluster_profiles(labels.join(customers, "customer_id")),
         "store_score_by_rows": ST.store_score_by_rows(filtered, customers),

@@ -1,4 +1,4 @@
-"""Ward merges against a brute-force greedy merge; the grid version and profiles."""
+"""Ward merges against a brute-force greedy merge; micro-clusters and profiles."""
 
 import numpy as np
 import pytest
@@ -53,12 +53,41 @@ def test_cut_tree_sizes():
         assert firsts == sorted(firsts)
 
 
-def test_grid_version_is_exact_with_one_customer_per_cell(golden_tx):
-    customers = reports.additive_customers(filter_stores_hours(golden_tx))
-    exact = {r.customer_id: r.cluster for r in clustering.ward_clusters(customers, 2).collect()}
-    grid = {r.customer_id: r.cluster for r in
-            clustering.approx_ward_clusters(customers, 2, max_cells=2000).collect()}
-    assert grid == exact
+def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
+    rng = np.random.default_rng(11)
+    centres = np.array([[10, 5, 100], [300, 2, 9000], [900, 40, 50000]])
+    rows = [(f"c{i:05d}", *map(float, centres[i % 3] + rng.normal(size=3)), 9) for i in range(900)]
+    customers = spark.createDataFrame(
+        rows, "customer_id string, recency double, frequency double, monetary double, rfm_score int")
+    exact = clustering.ward_clusters(customers, 3)
+    approx = clustering.approx_ward_clusters(customers, 3, k=20)
+    assert sorted(approx.collect()) == sorted(exact.collect())
+    sizes = {r.cluster: r.cluster_size for r in clustering.cluster_sizes(approx).collect()}
+    assert sizes == {1: 300, 2: 300, 3: 300}
+
+
+def test_no_customers_give_no_clusters(golden_tx):
+    customers = reports.additive_customers(filter_stores_hours(golden_tx)).where("false")
+    assert clustering.approx_ward_clusters(customers).count() == 0
+
+
+def test_full_report_has_no_limit_on_customers(spark, tmp_path):
+    tx = spark.range(120_000).select(
+        F.col("id").alias("line_key"), F.col("id").cast("string").alias("order_id"),
+        F.concat(F.lit("c"), F.col("id") % 60_000).alias("customer_id"),
+        F.expr("timestamp_ntz'2015-12-30 00:00:00' - make_dt_interval(int(id % 700))")
+        .alias("order_ts"),
+        (F.col("id") % 24).cast("int").alias("hour"),
+        F.concat(F.lit("s"), F.col("id") % 3).alias("store"), F.lit("Snacks").alias("category"),
+        (F.col("id") % 997).cast("decimal(18,4)").alias("sales"))
+    out = reports.run_report(reports.statistical_report, tx, str(tmp_path / "report"))
+    assert out["customers"].count() == out["clusters"].count() == 60_000
+    profiles = out["cluster_profiles"].collect()
+    assert len(profiles) == 12 and sum(r.customers for r in profiles) == 60_000
+    spend = sum(r.customers * r.mean_monetary for r in profiles)
+    assert spend == pytest.approx(sum(i % 997 for i in range(120_000)))
+    hourly = {r.hour: float(r.sales) for r in out["hourly_sales"].collect()}
+    assert hourly[5] == sum(i % 997 for i in range(5, 120_000, 24))
 
 
 def test_profiles(golden_tx):
@@ -80,13 +109,3 @@ def test_round_width_histogram(golden_tx):
     assert {r.bin: r.customers for r in rows} == want
     assert stats.nice_width(0) == 1.0 and stats.nice_width(19.0) == 1.0
     assert stats.nice_width(21.0) == 2.0 and stats.nice_width(0.3) == 0.02
-
-
-def test_grid_respects_the_cell_budget(golden_tx):
-    customers = reports.additive_customers(filter_stores_hours(golden_tx))
-    for budget in (1, 2, 3):
-        cells, width, _origin = clustering.grid_cells(customers, max_cells=budget)
-        assert 1 <= cells.count() <= budget and width > 0
-        assert cells.agg(F.sum("n")).first()[0] == 5
-    labels = clustering.approx_ward_clusters(customers, p=2, max_cells=2).collect()
-    assert len(labels) == 5 and {r.cluster for r in labels} <= {1, 2}

@@ -54,16 +54,13 @@ def test_migration_counts(tx):
     assert sum(got.values()) == len(after)
 
 
-def test_grouped_edge_paths_agree(tx, monkeypatch):
-    days = [dt.date(2014, 12, 31), dt.date(2015, 12, 31)]
-    collected = history.code_model_at(tx, days).collect()
-    monkeypatch.setattr(R, "MAX_COLLECTED_GROUPS", 0)
-    joined = history.code_model_at(tx, days).collect()
-    assert sorted(collected) == sorted(joined)
-
-
-def test_grouped_additive_paths_agree(tx, monkeypatch):
-    collected = history.rfm_per_store(tx).collect()
-    monkeypatch.setattr(R, "MAX_COLLECTED_GROUPS", 0)
-    joined = history.rfm_per_store(tx).collect()
-    assert sorted(collected) == sorted(joined)
+def test_store_scores_equal_scoring_each_store_alone(tx):
+    undated = tx.limit(3).withColumn("store", F.lit("Undated")).withColumn(
+        "order_ts", F.lit(None).cast("timestamp_ntz"))
+    rows = tx.unionByName(undated)
+    got = history.rfm_per_store(rows).persist()
+    for store in [r.store for r in rows.where("store is not null").select("store").distinct().collect()]:
+        alone = filter_hours(rows.where(F.col("store") == store))
+        expected = R.additive_scores(R.rfm_by_rows(alone))
+        mine = got.where(F.col("store") == store).select(*expected.columns)
+        assert sorted(map(str, mine.collect())) == sorted(map(str, expected.collect()))
