@@ -10,6 +10,7 @@ The result is written as Parquet (``--format csv`` for the CSV export style).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on")
     parser.add_argument("--overwrite", action="store_true",
                         help="replace the output folder if it exists")
+    parser.add_argument("--state-dir", help="folder a resumable job keeps its state in")
+    parser.add_argument("--out-dir", help="new folder an export job writes its files to")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    folders = {name: value for name, value in
+               (("state_dir", args.state_dir), ("out_dir", args.out_dir)) if value}
+    for name in folders:
+        if name not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
     builder = SparkSession.builder.appName(f"clientela-{args.job}")
     builder = builder.config("spark.ui.enabled", "true" if args.ui else "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **folders)
     mode = "overwrite" if args.overwrite else "errorifexists"
     if args.format == "csv":
         write_csv(result, args.output, mode)

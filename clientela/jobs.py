@@ -4,13 +4,17 @@ Every function here reads the landed tables of ``data_dir`` (``txn_lines``,
 ``pos_receipts``, ``workbook_files``, ``playbook_offers``), runs one analysis
 with its default parameters and returns the result DataFrame.  Jobs with
 side outputs (CSV exports, Parquet tables, streaming sinks) write them below
-the session's checkpoint folder.  The operators they compose live in
+the session's checkpoint folder, unless given an ``out_dir``.  Jobs that can
+resume keep their state in ``state_dir``: called again with the same folder,
+they handle only what is new.  The operators they compose live in
 :mod:`clientela.operators`, :mod:`clientela.plans` and
 :mod:`clientela.streaming` and take DataFrames and parameters directly.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -376,19 +380,19 @@ def segment_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return playbook
 
 
-def rfm_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the additive customer table as CSV and return the rows read back."""
     customers = _additive(spark, data_dir)
-    path = work_dir(spark, "rfm-csv")
-    # The export folder was made by this run; re-running the export replaces it.
-    write_rfm_csv(customers, path, mode="overwrite")
+    path = out_dir or work_dir(spark, "rfm-csv")
+    write_rfm_csv(customers, path)
     return read_csv_text(spark, path, customers.columns)
 
 
-def campaign_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_csv_export(spark: SparkSession, data_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """Write the promotion grid as CSV and return the rows read back."""
     grid = promotion_grid(spark, data_dir)
-    path = work_dir(spark, "promotion-csv")
+    path = out_dir or work_dir(spark, "promotion-csv")
     write_campaign_csv(grid, path)
     return read_csv_text(spark, path, grid.columns)
 
@@ -470,10 +474,11 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- histories -------------------------------------------------------------------------
 
-def rfm_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_snapshot_history(spark: SparkSession, data_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """Month-end additive snapshots 2013-2015, written partitioned by snapshot."""
     tx = filters.filter_hours(read_transactions(spark, data_dir))
-    path = work_dir(spark, "rfm-snapshots")
+    path = state_dir or work_dir(spark, "rfm-snapshots")
     snapshots = history.month_end_snapshots(tx)
     history.write_snapshots(snapshots, path)
     return spark.read.schema(snapshots.schema).parquet(path).select(*history.SNAPSHOT_COLUMNS)
@@ -535,11 +540,11 @@ def statistical_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental and streaming ------------------------------------------------------------
 
-def incremental_rfm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge landed batches into a versioned customer table, 500 batches per run."""
+def incremental_rfm_upsert(spark: SparkSession, data_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
+    """Merge every landed batch not yet applied into a versioned customer table."""
     raw = read_table(spark, data_dir, "txn_lines")
-    return incremental.upsert_all(spark, raw, work_dir(spark, "customer-upsert"),
-                                  batches_per_run=500)
+    return incremental.upsert(spark, raw, state_dir or work_dir(spark, "customer-upsert"))
 
 
 def _drain(query) -> None:
@@ -558,50 +563,72 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _stream_update(spark: SparkSession, data_dir: str, build, name: str, keys, columns):
-    root = work_dir(spark, name)
+def _follow_feed(spark: SparkSession, data_dir: str, root: str, totals=None) -> None:
+    """Bring the clean event table below ``root`` up to date with the till feed."""
     events = receipts.receipt_stream(spark, table_glob(data_dir, "pos_receipts"))
-    agg = build(events)
-    _drain(receipts.run_update_log(agg, f"{root}/log", f"{root}/checkpoint"))
-    log = _read_or_empty(spark, f"{root}/log", agg.schema.add("batch", "long"))
-    return receipts.latest_rows(spark, log, keys, columns)
+    _drain(receipts.run_event_table(events, root, totals))
+
+
+def _feed_totals(spark: SparkSession, data_dir: str, root: str, totals, keys) -> DataFrame:
+    _follow_feed(spark, data_dir, root, totals)
+    return receipts.current_totals(spark, root, totals, keys)
 
 
-def stream_rfm_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rfm_aggregates(spark: SparkSession, data_dir: str,
+                          state_dir: str | None = None) -> DataFrame:
     """Running per-customer recency, frequency and net spend from the till feed."""
-    return _stream_update(spark, data_dir, receipts.customer_aggregates, "stream-rfm",
-                          ["customer_id"],
-                          ["customer_id", "last_sale_ts", "sales", "voids", "net_amount"])
+    return _feed_totals(spark, data_dir, state_dir or work_dir(spark, "stream-rfm"),
+                        receipts.customer_aggregates, ["customer_id"])
 
 
-def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_store_sales(spark: SparkSession, data_dir: str,
+                              state_dir: str | None = None) -> DataFrame:
     """Running net sales per store and hour of day from the till feed."""
-    return _stream_update(spark, data_dir, receipts.hourly_store_sales, "stream-hourly",
-                          ["store", "hour"], ["store", "hour", "events", "net_amount"])
+    return _feed_totals(spark, data_dir, state_dir or work_dir(spark, "stream-hourly"),
+                        receipts.hourly_store_sales, ["store", "hour"])
 
 
-def stream_net_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_net_sales_by_store(spark: SparkSession, data_dir: str,
+                              state_dir: str | None = None) -> DataFrame:
     """Running sales, refunds, voids and net per store from the till feed."""
-    return _stream_update(spark, data_dir, receipts.net_sales_by_store, "stream-net",
-                          ["store"], ["store", "events", "sales", "refunds", "voids", "net"])
+    return _feed_totals(spark, data_dir, state_dir or work_dir(spark, "stream-net"),
+                        receipts.net_sales_by_store, ["store"])
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, data_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """Events that reached the feed over an hour late, per store and day."""
-    return _stream_update(spark, data_dir, receipts.late_arrivals, "stream-late",
-                          ["store", "date"], ["store", "date", "late_events", "max_delay_s"])
+    return _feed_totals(spark, data_dir, state_dir or work_dir(spark, "stream-late"),
+                        receipts.late_arrivals, ["store", "date"])
 
 
-def stream_dedupe_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_receipts(spark: SparkSession, data_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
     """Clean copy of the till feed: each event's earliest copy and its copy count."""
-    columns = [f.name for f in receipts.RECEIPT_SCHEMA.fields] + ["copies"]
-    return _stream_update(spark, data_dir, receipts.earliest_copies, "stream-dedupe",
-                          ["event_id"], columns)
+    root = state_dir or work_dir(spark, "stream-dedupe")
+    _follow_feed(spark, data_dir, root)
+    return receipts.events_with_copies(spark, root)
 
 
-def stream_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_reversals(spark: SparkSession, data_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
+    """Every till sale net of its refunds and voids.
+
+    Reversals whose sale has not arrived are written to ``unmatched`` in the
+    state folder, each run below its own name.
+    """
+    root = state_dir or work_dir(spark, "stream-reversals")
+    _follow_feed(spark, data_dir, root)
+    events = receipts.event_table(spark, root).drop("event_month", "batch")
+    matched, unmatched = receipts.match_reversals(events)
+    unmatched.write.parquet(f"{root}/unmatched/{uuid.uuid4().hex[:12]}")
+    return matched
+
+
+def stream_window_sales(spark: SparkSession, data_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
     """Hourly event-time windows per store, emitted when closed, plus the final close."""
-    root = work_dir(spark, "stream-windows")
+    root = state_dir or work_dir(spark, "stream-windows")
     source = table_glob(data_dir, "pos_receipts")
     query = receipts.run_append(receipts.window_sales(receipts.receipt_stream(spark, source)),
                                 f"{root}/windows", f"{root}/checkpoint")
@@ -615,9 +642,10 @@ def stream_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.unionByName(still_open)
 
 
-def stream_land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_transactions(spark: SparkSession, data_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
     """Land sheet rows continuously into the typed table and a quarantine."""
-    root = work_dir(spark, "stream-landing")
+    root = state_dir or work_dir(spark, "stream-landing")
     rows = landing.landed_rows_stream(spark, table_glob(data_dir, "txn_lines"))
     _drain(landing.start_landing(rows, f"{root}/tx", f"{root}/quarantine", f"{root}/checkpoint"))
     typed = _read_or_empty(spark, f"{root}/tx", parse_transactions(
@@ -627,10 +655,17 @@ def stream_land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- workbook ingestion ---------------------------------------------------------------------
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, data_dir: str,
+                     state_dir: str | None = None) -> DataFrame:
     """Read every uploaded workbook's sheet into typed rows; bad files are quarantined."""
-    root = work_dir(spark, "workbooks")
-    files = read_table(spark, data_dir, "workbook_files")
-    workbooks.ingest_workbooks(files, f"{root}/rows", f"{root}/quarantine", f"{root}/processed")
-    return _read_or_empty(spark, f"{root}/rows",
-                          workbooks.typed_rows(spark.createDataFrame([], workbooks.CELL_SCHEMA)).schema)
+    root = state_dir or work_dir(spark, "workbooks")
+    workbooks.ingest_workbooks(read_table(spark, data_dir, "workbook_files"), root)
+    return workbooks.ingested(spark, root, "rows")
+
+
+def score_uploaded_workbooks(spark: SparkSession, data_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
+    """Additive scores inside each uploaded workbook; unreadable files are listed beside."""
+    rows = filters.filter_stores_hours(ingest_workbooks(spark, data_dir, state_dir))
+    metrics = materialize(R.rfm_by_rows(rows, group_cols=["path"]), "workbook-metrics")
+    return R.additive_scores(metrics, group_cols=["path"]).select("path", *reports.ADDITIVE_COLUMNS)

@@ -4,7 +4,7 @@ Landed rows arrive in batches (one per source workbook).  Each run merges
 every batch not yet applied into the current customer table:
 
 1. the pending batches are those of the landed rows that are missing from
-   the applied-batch log, taken in order of their first ``loaded_at``;
+   the applied-batch log, whatever their load time;
 2. their rows are aggregated per customer (max order time, rows, exact
    sales sum, max load time) -- all associative, so merging batch totals in
    any grouping equals one computation over all rows;
@@ -100,54 +100,32 @@ def merge_totals(state: DataFrame | None, new: DataFrame) -> DataFrame:
         both(F.greatest, "last_loaded_at"))
 
 
-#: Batches merged by one run; later runs take the rest.
-DEFAULT_BATCHES_PER_RUN = 1000
+def upsert(spark: SparkSession, raw: DataFrame, state_dir: str,
+           batch_col: str = "source_file") -> DataFrame:
+    """Apply all pending batches as one new version; return the customer table.
 
-
-def pending_batches(raw: DataFrame, applied: DataFrame | None, limit: int,
-                    batch_col: str = "source_file") -> list[str]:
-    """The first ``limit`` batch ids not applied yet, in order of their first load time.
-
-    Only those ids reach the driver, however many batches are pending.
-    """
-    batches = raw.groupBy(batch_col).agg(F.min("loaded_at").alias("_first"))
-    if applied is not None:
-        batches = batches.join(applied.select(F.col("batch").alias(batch_col)), batch_col,
-                               "left_anti")
-    return [r[batch_col] for r in batches.orderBy("_first", batch_col).limit(limit).collect()]
-
-
-def upsert_run(spark: SparkSession, raw: DataFrame, state_dir: str,
-               max_batches: int = DEFAULT_BATCHES_PER_RUN, batch_col: str = "source_file") -> int:
-    """Apply pending batches (at most ``max_batches``) as one new version.
-
-    Returns how many batches were applied (0 when up to date).
+    Rows without a batch id form one batch of their own.  When nothing is
+    pending no version is written.
     """
-    chosen = pending_batches(raw, applied_batches(spark, state_dir), max_batches, batch_col)
-    if not chosen:
-        return 0
+    root = state_dir.rstrip("/")
     versions = _committed_versions(spark, state_dir)
-    version = (versions[-1][0] + 1) if versions else 1
+    version = versions[-1][0] + 1 if versions else 1
     folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-    rows = raw.join(F.broadcast(spark.createDataFrame([(b,) for b in chosen],
-                                                      f"{batch_col} string")), batch_col)
-    new = batch_totals(parse_transactions(rows))
-    merged = merge_totals(current_state(spark, state_dir), new)
-    root = state_dir.rstrip("/")
+    applied = applied_batches(spark, state_dir)
+    batches = raw.groupBy(F.col(batch_col).alias("batch")).agg(
+        F.min("loaded_at").alias("first_loaded_at"))
+    if applied is not None:
+        done = applied.select(F.col("batch").alias("_done"))
+        batches = batches.join(done, F.col("batch").eqNullSafe(F.col("_done")), "left_anti")
+    batches.withColumn("version", F.lit(version)).write.parquet(f"{root}/applied/{folder}")
+    pending = spark.read.parquet(f"{root}/applied/{folder}")
+    state = current_state(spark, state_dir)
+    if pending.isEmpty():
+        return state if state is not None else batch_totals(parse_transactions(raw.limit(0)))
+    # The rows of exactly the batches that this version's log names.
+    rows = raw.join(pending.select(F.col("batch").alias("_new")),
+                    F.col(batch_col).eqNullSafe(F.col("_new")), "left_semi")
+    merged = merge_totals(state, batch_totals(parse_transactions(rows)))
     merged.write.parquet(f"{root}/state/{folder}")
-    (spark.createDataFrame([(b, version) for b in chosen], "batch string, version int")
-     .write.parquet(f"{root}/applied/{folder}"))
     _commit(spark, state_dir, folder)
-    return len(chosen)
-
-
-def upsert_all(spark: SparkSession, raw: DataFrame, state_dir: str,
-               batches_per_run: int = DEFAULT_BATCHES_PER_RUN,
-               batch_col: str = "source_file") -> DataFrame:
-    """Run until every landed batch is applied; return the customer table."""
-    while upsert_run(spark, raw, state_dir, batches_per_run, batch_col):
-        pass
-    state = current_state(spark, state_dir)
-    return state if state is not None else spark.createDataFrame(
-        [], "customer_id string, last_order_ts timestamp_ntz, rows bigint, "
-            "monetary decimal(28,4), last_loaded_at timestamp")
+    return current_state(spark, state_dir)

@@ -16,17 +16,19 @@ from __future__ import annotations
 
 import io
 import posixpath
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientela.functions.parsing import hour_from_text, order_ts_from_text
 from clientela.schema import SALES_TYPE, SHEET_COLUMNS, SHEET_NAME
+from clientela.session import materialize
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -47,8 +49,13 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
-def _column_of(ref: str) -> str:
-    return "".join(ch for ch in ref if ch.isalpha())
+def _column_of(ref: str | None, following: int) -> int:
+    """1-based column of a cell reference such as ``AB7``; ``following`` without one."""
+    number = 0
+    for ch in ref or "":
+        if ch.isalpha():
+            number = number * 26 + ord(ch.upper()) - ord("A") + 1
+    return number or following
 
 
 def _sheet_part(archive: zipfile.ZipFile, name: str) -> str | None:
@@ -107,26 +114,30 @@ def decode_workbook(path: str, content: bytes, sheet: str = SHEET_NAME) -> list[
             return [{"path": path, "problem": "missing_sheet"}]
         shared = _shared_strings(archive)
         rows = []
-        columns: dict[str, str] = {}
+        columns: dict[int, str] = {}
+        number = 0
         with archive.open(part) as stream:
             for _event, row in ElementTree.iterparse(stream):
                 if row.tag != f"{_MAIN}row":
                     continue
-                number = int(row.get("r"))
+                # Row and cell numbers are optional: without one, the next in order.
+                number = int(row.get("r") or number + 1)
                 cells = {}
+                column = 0
                 for cell in row.iter(f"{_MAIN}c"):
-                    cells[_column_of(cell.get("r", ""))] = _cell_value(cell, shared)
+                    column = _column_of(cell.get("r"), column + 1)
+                    cells[column] = _cell_value(cell, shared)
                 row.clear()
                 if number == 1:
-                    for letter, (text, num) in cells.items():
+                    for column, (text, num) in cells.items():
                         header = text if text is not None else (None if num is None else str(num))
                         if header in SHEET_COLUMNS:
-                            columns[letter] = SHEET_COLUMNS[header]
+                            columns[column] = SHEET_COLUMNS[header]
                     continue
                 record = {"path": path, "sheet_row": number}
                 blank = True
-                for letter, field in columns.items():
-                    text, num = cells.get(letter, (None, None))
+                for column, field in columns.items():
+                    text, num = cells.get(column, (None, None))
                     if text is not None or num is not None:
                         blank = False
                     record[f"{field}_text"] = text
@@ -134,8 +145,7 @@ def decode_workbook(path: str, content: bytes, sheet: str = SHEET_NAME) -> list[
                 if not blank:
                     rows.append(record)
         return rows
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, EOFError,
-            OSError) as exc:
+    except Exception as exc:  # Whatever an upload holds, it only sets that file aside.
         return [{"path": path, "problem": f"unreadable: {type(exc).__name__}"}]
 
 
@@ -144,10 +154,10 @@ def _decoder(sheet: str):
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            records = []
             for path, content in zip(batch["path"], batch["content"]):
-                records.extend(decode_workbook(path, bytes(content), sheet))
-            yield pd.DataFrame.from_records(records, columns=names).astype(object)
+                records = (decode_workbook(path, bytes(content), sheet) if content is not None
+                           else [{"path": path, "problem": "unreadable: no content"}])
+                yield pd.DataFrame.from_records(records, columns=names).astype(object)
 
     return decode
 
@@ -172,27 +182,32 @@ def read_workbooks(spark, path: str, sheet: str = SHEET_NAME,
 def _id_text(field: str) -> F.Column:
     """Text of an id cell; a numeric id becomes its integer text."""
     num = F.col(f"{field}_num")
-    as_int = F.when(num == F.floor(num), num.cast("long").cast("string")).otherwise(
-        num.cast("string"))
-    return F.coalesce(F.col(f"{field}_text"), as_int)
+    whole = num.try_cast("long")
+    return F.coalesce(F.col(f"{field}_text"), F.when(whole == num, whole.cast("string")),
+                      num.cast("string"))
 
 
 _EPOCH = "1899-12-30 00:00:00"
 
+#: Day serials of 0001-01-01 and 10000-01-01.
+_FIRST_DAY, _END_DAY = -693593, 2958466
+
 
 def typed_rows(cells: DataFrame) -> DataFrame:
     """Typed transaction rows from decoded cells.
 
     Dates: a number is a day serial (day 0 = 1899-12-30), text is parsed like
-    landed rows.  Times: a number is a day fraction, its hour taken after
+    landed rows; a serial outside the years 1-9999 gives null.  Times: a number is a day fraction, its hour taken after
     rounding to the nearest second.  Sales: a number rounded to 4 decimals;
     text gives null.
     """
     rows = cells.where(F.col("problem").isNull())
-    date_secs = F.round(F.col("order_date_num") * 86400).cast("long")
+    day = F.col("order_date_num")
+    day = F.when((day >= _FIRST_DAY) & (day < _END_DAY), day)
+    date_secs = F.round(day * 86400).cast("long")
     serial = (F.lit(_EPOCH).cast("timestamp_ntz")
               + F.make_dt_interval(secs=date_secs.cast("decimal(18,6)")))
-    time_secs = F.pmod(F.round(F.col("txn_time_num") * 86400).cast("long"), F.lit(86400))
+    time_secs = F.pmod(F.round(F.col("txn_time_num") * 86400).try_cast("long"), F.lit(86400))
     return rows.select(
         "path", "sheet_row",
         _id_text("order_id").alias("order_id"),
@@ -206,32 +221,40 @@ def typed_rows(cells: DataFrame) -> DataFrame:
         F.col("sales_num").try_cast(SALES_TYPE).alias("sales"))
 
 
-def ingest_workbooks(files: DataFrame, rows_path: str, quarantine_path: str,
-                     processed_path: str) -> int:
-    """Decode new workbooks, append typed rows and quarantine entries, log the files.
+def ingest_workbooks(files: DataFrame, root: str) -> int:
+    """Decode new workbooks into the tables below ``root``; return how many there were.
 
-    Files whose path is already in the processed log are skipped, so a re-run
-    handles each file once.  Returns the number of files handled by this run.
+    Each run adds its typed rows (``rows``), files set aside (``quarantine``)
+    and, last, the files it handled (``processed``), all under its own
+    ``run``.  :func:`ingested` counts only what the processed log names, so a
+    run that stops early leaves nothing visible and its files are taken again.
     """
     spark = files.sparkSession
-    fresh = files
-    try:
-        done = spark.read.parquet(processed_path)
-        fresh = files.join(done.select("path"), "path", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    fresh = fresh.select("path", "content").persist()
-    handled = fresh.count()
-    if not handled:
-        fresh.unpersist()
-        return 0
-    cells = workbook_cells(fresh.repartition(F.col("path"))).persist()
-    typed_rows(cells).write.mode("append").parquet(rows_path)
+    root = root.rstrip("/")
+    run = f"run={uuid.uuid4().hex}"
+    done = _logged(spark, root).select("path")
+    fresh = files.join(done, "path", "left_anti")
+    cells = materialize(workbook_cells(fresh), "workbook-cells")
+    typed_rows(cells).write.parquet(f"{root}/rows/{run}")
     (cells.where(F.col("problem").isNotNull())
-     .select("path", F.col("problem").alias("reason"))
-     .write.mode("append").parquet(quarantine_path))
-    fresh.select("path").write.mode("append").parquet(processed_path)
-    cells.unpersist()
-    fresh.unpersist()
-    return handled
+     .select("path", F.col("problem").alias("reason")).write.parquet(f"{root}/quarantine/{run}"))
+    fresh.select("path").distinct().write.parquet(f"{root}/processed/{run}")
+    return spark.read.schema("path string").parquet(f"{root}/processed/{run}").count()
+
+
+def _logged(spark: SparkSession, root: str) -> DataFrame:
+    """(path, run) of every workbook handled so far."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/processed")
+    if log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        return spark.read.schema("path string, run string").parquet(f"{root}/processed")
+    return spark.createDataFrame([], "path string, run string")
+
+
+def ingested(spark: SparkSession, root: str, table: str = "rows") -> DataFrame:
+    """The typed ``rows``, or the ``quarantine`` list, of all workbooks handled so far."""
+    root = root.rstrip("/")
+    empty = typed_rows(spark.createDataFrame([], CELL_SCHEMA)).schema
+    schema = (T.StructType(list(empty.fields)) if table == "rows"
+              else T.StructType().add("path", "string").add("reason", "string"))
+    stored = spark.read.schema(schema.add("run", "string")).parquet(f"{root}/{table}")
+    return stored.join(_logged(spark, root), ["path", "run"], "left_semi").drop("run")

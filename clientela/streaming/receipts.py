@@ -1,26 +1,28 @@
 """Structured Streaming jobs over the till event feed (``pos_receipts``).
 
 Events arrive in order of ``received_at``; a re-sent event repeats every
-column except ``received_at``.  The aggregates drop re-sent copies with
-Spark's stateful ``dropDuplicates`` on ``event_id``, keeping the first
-arrival, so counts never depend on how the feed is cut into micro-batches;
-the clean event table keeps each event's earliest-received copy through a
-stateful aggregation by event id.  Hours and dates of event times are taken
+column except ``received_at``.  :func:`run_event_table` turns the feed into a
+clean event table that the running results are added up from:
+
+* a micro-batch is reduced to each event's earliest copy, events that earlier
+  batches stored are left out, and the rest is appended, partitioned by the
+  UTC month of the event.  A re-sent copy carries its event's time, so only the
+  ids of the batch's months are looked up: the stream keeps no state of its own;
+* the added events' totals per key are appended too.  Events are only ever
+  added, so a current total is the sum (or maximum) over all batches;
+* micro-batch ``b`` overwrites its own folders ``batch=b`` and looks only at
+  earlier ones, so a batch retried after a failure replaces, never adds.
+
+With the query's checkpoint a stopped job restarts where it left off without
+losing or double counting events.  Hours and dates of event times are taken
 in UTC whatever the session time zone.
 
-Running aggregates are written in *update* mode through an idempotent
-``foreachBatch`` log: micro-batch ``b`` overwrites its own folder
-``batch=b``, so a batch retried after a failure replaces, never adds.  The
-current table is the latest logged row of every key.  Together with the
-query checkpoint (source offsets and aggregation state) a stopped job
-restarts where it left off without losing or double counting events.
-
 Net amount = sales plus refunds (already negative) minus voids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +59,13 @@ def net_amount() -> F.Column:
     return F.when(F.col("kind") == "void", -F.col("amount")).otherwise(F.col("amount"))
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Each event once, as its first arrival (stateful de-duplication by event id)."""
-    return events.dropDuplicates(["event_id"])
+def earliest_copies(events: DataFrame) -> DataFrame:
+    """Each event once, as its earliest-received copy, with its number of ``copies``."""
+    cols = [c for c in events.columns if c != "event_id"]
+    return (events.groupBy("event_id")
+            .agg(F.min_by(F.struct(*cols), "received_at").alias("_first"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select("event_id", "_first.*", "copies"))
 
 
 def utc_hour(ts: str) -> F.Column:
@@ -77,13 +83,12 @@ def _money(col: F.Column) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(NET_TYPE)
 
 
-# --- running aggregates ---------------------------------------------------------
+# --- totals of clean events ------------------------------------------------------
 
 def customer_aggregates(events: DataFrame) -> DataFrame:
     """Per customer: last sale time, distinct sales and voids, net amount."""
     is_sale = F.col("kind") == "sale"
-    return (first_arrivals(events).where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
+    return (events.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max(F.when(is_sale, F.col("event_ts"))).alias("last_sale_ts"),
                  F.count(F.when(is_sale, 1)).alias("sales"),
                  F.count(F.when(F.col("kind") == "void", 1)).alias("voids"),
@@ -92,7 +97,7 @@ def customer_aggregates(events: DataFrame) -> DataFrame:
 
 def hourly_store_sales(events: DataFrame) -> DataFrame:
     """Per store (null its own group) and UTC hour of day: events and net amount."""
-    return (first_arrivals(events)
+    return (events
             .groupBy("store", utc_hour("event_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"), _money(net_amount()).alias("net_amount")))
 
@@ -101,7 +106,7 @@ def net_sales_by_store(events: DataFrame) -> DataFrame:
     """Per store: sales, refunds, voids, net and distinct events."""
     def part(kind):
         return _money(F.when(F.col("kind") == kind, F.col("amount")))
-    agg = (first_arrivals(events).groupBy("store")
+    agg = (events.groupBy("store")
            .agg(F.count(F.lit(1)).alias("events"), part("sale").alias("sales"),
                 part("refund").alias("refunds"), part("void").alias("voids")))
     net = (F.col("sales") + F.col("refunds") - F.col("voids")).cast(NET_TYPE)
@@ -111,59 +116,113 @@ def net_sales_by_store(events: DataFrame) -> DataFrame:
 def late_arrivals(events: DataFrame, min_delay_s: float = 3600.0) -> DataFrame:
     """Per store and UTC date: events whose first arrival came over an hour late."""
     delay = (F.unix_micros("received_at") - F.unix_micros("event_ts")) / 1e6
-    return (first_arrivals(events).withColumn("_delay", delay)
+    return (events.withColumn("_delay", delay)
             .where(F.col("_delay") > min_delay_s)
             .groupBy("store", utc_date("event_ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("late_events"), F.max("_delay").alias("max_delay_s")))
 
 
-def copies_per_event(events: DataFrame) -> DataFrame:
-    """Per event id, how many copies arrived so far."""
-    return events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
+def match_reversals(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sales net of the refunds and voids that name them, reversals without a sale)."""
+    sales = events.where("kind = 'sale'").select("event_id", "store", "customer_id", "amount")
+    reversals = events.where("kind in ('refund', 'void')")
 
+    def part(kind):
+        return _money(F.when(F.col("kind") == kind, F.col("amount")))
+    totals = (reversals.where("ref_event_id is not null").groupBy("ref_event_id")
+              .agg(F.count(F.lit(1)).alias("reversals"), part("refund").alias("refunds"),
+                   part("void").alias("voids"))
+              .withColumnRenamed("ref_event_id", "event_id"))
+    matched = (sales.join(totals, "event_id", "left")
+               .fillna(0, ["reversals", "refunds", "voids"])
+               .withColumn("net_amount", (F.col("amount") + F.col("refunds")
+                                         - F.col("voids")).cast(NET_TYPE)))
+    unmatched = reversals.join(sales.select(F.col("event_id").alias("ref_event_id")),
+                               "ref_event_id", "left_anti")
+    return matched, unmatched.select(*events.columns)
 
-def earliest_copies(events: DataFrame) -> DataFrame:
-    """Per event id, its earliest-received copy and the number of copies so far.
 
-    A stateful aggregation keyed by event id, so the result does not depend
-    on how copies are spread over micro-batches or ordered inside one.
-    """
-    cols = [f.name for f in RECEIPT_SCHEMA.fields if f.name != "event_id"]
-    first = F.min_by(F.struct(*cols), "received_at")
-    return (events.groupBy("event_id")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
-            .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols], "copies"))
+# --- the clean event table -----------------------------------------------------------
 
+#: Totals that keep their largest value; all others add up.
+LARGEST = ("last_sale_ts", "max_delay_s")
 
-def run_update_log(agg: DataFrame, log_path: str, checkpoint: str,
-                   available_now: bool = True, processing_time: str | None = None):
-    """Start ``agg`` in update mode, logging each micro-batch's changed rows.
+_MONTH = "event_month"
 
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running on ``processing_time`` triggers.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{log_path.rstrip('/')}/batch={batch_id}"))
+EVENT_SCHEMA = T.StructType([*RECEIPT_SCHEMA.fields, T.StructField(_MONTH, T.StringType())])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of ``batch=`` folders, empty while no batch has written to it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+
+def run_event_table(events: DataFrame, root: str, totals: Callable | None = None,
+                    available_now: bool = True, processing_time: str | None = None):
+    """Start appending the feed's new events, and their ``totals``, below ``root``.
+
+    ``totals`` maps clean events to one row per key, such as
+    :func:`net_sales_by_store`.  With ``available_now`` the query processes
+    everything present and stops; otherwise it keeps running on
+    ``processing_time`` triggers.  Start it again with the same ``root`` to
+    resume.
+    """
+    root = root.rstrip("/")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        month = F.coalesce(F.date_format(utc_date("event_ts"), "yyyy-MM"), F.lit("none"))
+        arrived = earliest_copies(batch).withColumn(_MONTH, month)
+        copies_path = f"{root}/arrivals/batch={batch_id}"
+        arrived.write.mode("overwrite").parquet(copies_path)
+        arrived = spark.read.schema(arrived.schema).parquet(copies_path)
+        # One value per calendar month of the batch's events.
+        months = [r[0] for r in arrived.select(_MONTH).distinct().collect()]
+        earlier = (event_table(spark, root)
+                   .where((F.col("batch") < batch_id) & F.col(_MONTH).isin(months))
+                   .select("event_id"))
+        same = arrived["event_id"].eqNullSafe(earlier["event_id"])
+        added_path = f"{root}/events/batch={batch_id}"
+        (arrived.join(earlier, same, "left_anti").drop("copies")
+         .write.mode("overwrite").partitionBy(_MONTH).parquet(added_path))
+        if totals is not None:
+            added = spark.read.schema(EVENT_SCHEMA).parquet(added_path)
+            totals(added).write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
+
+    writer = (events.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+              .foreachBatch(add))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, log: str | DataFrame, keys: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """The current aggregate table: each key's row from its latest logged batch.
+def event_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every event stored so far, once, with its ``event_month`` and ``batch``."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    return _stored(spark, f"{root.rstrip('/')}/events", schema)
+
+
+def events_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every event stored so far with the number of ``copies`` that arrived."""
+    schema = T.StructType([T.StructField("event_id", T.LongType()),
+                           T.StructField("copies", T.LongType())])
+    copies = (_stored(spark, f"{root.rstrip('/')}/arrivals", schema)
+              .groupBy(F.col("event_id").alias("_id")).agg(F.sum("copies").alias("copies")))
+    events = event_table(spark, root).select(*RECEIPT_SCHEMA.fieldNames())
+    return events.join(copies, events["event_id"].eqNullSafe(copies["_id"])).drop("_id")
 
-    ``log`` is the log folder or the log already read as a DataFrame.
-    """
-    if isinstance(log, str):
-        log = spark.read.parquet(log)
-    latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch")
-    return (log.groupBy(*keys).agg(latest.alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns if c not in keys]))
+
+def current_totals(spark: SparkSession, root: str, totals: Callable,
+                   keys: Sequence[str]) -> DataFrame:
+    """The totals of all batches so far, one row per key."""
+    schema = totals(spark.createDataFrame([], EVENT_SCHEMA)).schema
+    logged = _stored(spark, f"{root.rstrip('/')}/totals", schema)
+    return logged.groupBy(*keys).agg(*[
+        (F.max(f.name) if f.name in LARGEST else F.sum(f.name).cast(f.dataType)).alias(f.name)
+        for f in schema.fields if f.name not in keys])
 
 
 # --- append-only outputs --------------------------------------------------------------
@@ -208,8 +267,7 @@ def close_open_windows(spark: SparkSession, source: str, watermark: str | None,
         # A window stays open while its end is after the watermark.
         events = events.where(F.col("event_ts") >= F.lit(watermark).cast("timestamp")
                               - F.expr(f"INTERVAL {width_s} SECONDS"))
-    first = (events.groupBy("event_id").agg(F.min_by(F.struct("*"), "received_at").alias("e"))
-             .select("e.*"))
+    first = earliest_copies(events)
     start = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / width_s) * width_s)
     out = (first.groupBy("store", start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("events"), _money(net_amount()).alias("net_amount")))
@@ -217,18 +275,3 @@ def close_open_windows(spark: SparkSession, source: str, watermark: str | None,
         end = F.col("window_start") + F.expr(f"INTERVAL {width_s} SECONDS")
         out = out.where(end > F.lit(watermark).cast("timestamp"))
     return out
-
-
-def compact_log(spark: SparkSession, log_path: str, keys: Sequence[str],
-                columns: Sequence[str], out_path: str) -> DataFrame:
-    """Write each key's latest logged row to a new table and return it.
-
-    Long-running update logs grow by one folder per micro-batch; a compacted
-    table holds one row per key.  The log itself is left untouched, so the
-    running query is not disturbed; readers switch to the compacted table plus
-    the batches logged after it.
-    """
-    log = spark.read.parquet(log_path)
-    upto = log.agg(F.max("batch")).first()[0]
-    latest_rows(spark, log, keys, columns).withColumn("batch", F.lit(upto)).write.parquet(out_path)
-    return spark.read.parquet(out_path)

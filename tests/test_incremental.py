@@ -12,13 +12,15 @@ from clientela.sources.tables import parse_transactions
 def test_upsert_equals_full_computation(spark, data_root):
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "txn_lines.parquet"))
     state_dir = tempfile.mkdtemp(prefix="clientela-upsert-")
-    assert incremental.upsert_run(spark, raw, state_dir, max_batches=100) == 100
+    some = raw.where(F.crc32("source_file") % 3 == 0)
+    incremental.upsert(spark, some, state_dir)
     # An interrupted run: a version written without its commit marker is ignored.
     stale = incremental.merge_totals(None, incremental.batch_totals(parse_transactions(raw)))
     stale.write.parquet(f"{state_dir}/state/v2-interrupted")
     stale.write.parquet(f"{state_dir}/applied/v2-interrupted")
-    state = incremental.upsert_all(spark, raw, state_dir, batches_per_run=400)
-    assert incremental.upsert_run(spark, raw, state_dir) == 0
+    incremental.upsert(spark, raw, state_dir)
+    state = incremental.upsert(spark, raw, state_dir)
+    assert len(os.listdir(f"{state_dir}/state")) == 3
     full = incremental.batch_totals(parse_transactions(raw))
     cols = incremental.STATE_COLUMNS
     assert state.select(*cols).exceptAll(full.select(*cols)).count() == 0

@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clientela import jobs
 from clientela.streaming import landing, receipts
 
 
@@ -33,45 +35,80 @@ def _expected_net_by_store(src):
     return {s: (n, float(v)) for s, n, v in rows}
 
 
+def _follow(spark, source, root, files=1):
+    receipts.run_event_table(receipts.receipt_stream(spark, source, files), root,
+                             receipts.net_sales_by_store).awaitTermination()
+    totals = receipts.current_totals(spark, root, receipts.net_sales_by_store, ["store"])
+    return {r.store: (r.events, float(r.net)) for r in totals.collect()}
+
+
 def test_restart_does_not_double_count(spark, feed):
     folder, src = feed
     root = tempfile.mkdtemp(prefix="clientela-stream-")
-    source = os.path.join(folder, "part*")
-    first = receipts.run_update_log(
-        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
-        f"{root}/log", f"{root}/ckpt")
-    first.awaitTermination()
-    second = receipts.run_update_log(
-        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
-        f"{root}/log", f"{root}/ckpt")
-    second.awaitTermination()
-    out = receipts.latest_rows(spark, f"{root}/log", ["store"],
-                               ["store", "events", "sales", "refunds", "voids", "net"])
-    got = {r.store: (r.events, float(r.net)) for r in out.collect()}
-    assert got == _expected_net_by_store(src)
+    for _ in range(2):
+        assert _follow(spark, os.path.join(folder, "part*"), root) == _expected_net_by_store(src)
+    events = receipts.event_table(spark, root)
+    assert events.count() == events.select("event_id").distinct().count()
+    raw = spark.read.parquet(src)
+    copies = receipts.events_with_copies(spark, root)
+    want = receipts.earliest_copies(raw).select(*copies.columns)
+    assert copies.exceptAll(want).count() == 0 and copies.count() == want.count()
 
 
 def test_stop_midway_then_resume(spark, feed):
     folder, src = feed
     root = tempfile.mkdtemp(prefix="clientela-stream-")
-    part_one = os.path.join(root, "in")
-    os.makedirs(part_one)
+    inbox = tempfile.mkdtemp(prefix="clientela-inbox-")
     # First run sees only the first two files, as if the feed stopped there.
-    for k in (1, 2):
-        os.symlink(os.path.join(folder, f"part{k}"), os.path.join(part_one, f"part{k}"))
-    source = os.path.join(part_one, "part*")
-    q = receipts.run_update_log(
-        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
-        f"{root}/log", f"{root}/ckpt")
-    q.awaitTermination()
-    for k in (3, 4):
-        os.symlink(os.path.join(folder, f"part{k}"), os.path.join(part_one, f"part{k}"))
-    q = receipts.run_update_log(
-        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
-        f"{root}/log", f"{root}/ckpt")
-    q.awaitTermination()
-    out = receipts.latest_rows(spark, f"{root}/log", ["store"],
-                               ["store", "events", "sales", "refunds", "voids", "net"])
+    for parts in ((1, 2), (3, 4)):
+        for k in parts:
+            os.symlink(os.path.join(folder, f"part{k}"), os.path.join(inbox, f"part{k}"))
+        got = _follow(spark, os.path.join(inbox, "part*"), root)
+    assert got == _expected_net_by_store(src)
+
+
+def test_first_arrival_counts_when_copies_share_a_batch(spark):
+    """Till events made up for the test: on time first, then re-sent hours later."""
+    at = dt.datetime(2015, 5, 1, 10, 0)
+    rows = [(i, "r", "t", "Grifos", "c", "Snacks", "sale", None, Decimal("2.00"), at,
+             at + dt.timedelta(hours=late)) for i in range(200) for late in (5, 0)]
+    folder = tempfile.mkdtemp(prefix="clientela-feed-")
+    spark.createDataFrame(rows, receipts.RECEIPT_SCHEMA).repartition(2).write.parquet(f"{folder}/in")
+    root = tempfile.mkdtemp(prefix="clientela-stream-")
+    receipts.run_event_table(receipts.receipt_stream(spark, f"{folder}/in"), root,
+                             receipts.late_arrivals).awaitTermination()
+    late = receipts.current_totals(spark, root, receipts.late_arrivals, ["store", "date"])
+    assert late.count() == 0 and receipts.event_table(spark, root).count() == 200
+
+
+def test_reversals_meet_their_sale(spark):
+    """Till events made up for the test."""
+    at = dt.datetime(2015, 5, 1, 10, 0)
+
+    def event(i, kind, ref, amount):
+        return (i, "r", "t", "Grifos", "c", "Snacks", kind, ref, Decimal(amount), at, at)
+    events = spark.createDataFrame(
+        [event(1, "sale", None, "10.00"), event(2, "refund", 1, "-3.00"), event(3, "void", 1, "4.00"),
+         event(4, "sale", None, "5.00"), event(5, "void", 99, "1.00"), event(6, "refund", None, "-1.00")],
+        receipts.RECEIPT_SCHEMA)
+    matched, unmatched = receipts.match_reversals(events)
+    got = {r.event_id: (r.reversals, float(r.refunds), float(r.voids), float(r.net_amount))
+           for r in matched.collect()}
+    assert got == {1: (2, -3.0, 4.0, 3.0), 4: (0, 0.0, 0.0, 5.0)}
+    assert {r.event_id for r in unmatched.collect()} == {5, 6}
+
+
+def test_jobs_resume_in_their_folder(spark, feed):
+    folder, src = feed
+    data = tempfile.mkdtemp(prefix="clientela-data-")
+    state = tempfile.mkdtemp(prefix="clientela-state-")
+    os.makedirs(f"{data}/pos_receipts.parquet")
+    for parts in ((1, 2), (3, 4)):
+        for k in parts:
+            for name in os.listdir(f"{folder}/part{k}"):
+                if name.endswith(".parquet"):
+                    os.symlink(f"{folder}/part{k}/{name}", f"{data}/pos_receipts.parquet/{k}-{name}")
+        out = jobs.stream_net_sales_by_store(spark, data, state_dir=state)
     assert {r.store: (r.events, float(r.net)) for r in out.collect()} == _expected_net_by_store(src)
 
 
@@ -125,18 +162,3 @@ def test_window_sink_restart_writes_each_window_once(spark, feed):
     closed = spark.read.parquet(f"{root}/w")
     assert closed.count() > 0
     assert closed.groupBy("store", "window_start").count().where("count > 1").count() == 0
-
-
-def test_compacted_log_equals_latest_rows(spark, feed):
-    folder, _src = feed
-    root = tempfile.mkdtemp(prefix="clientela-stream-")
-    source = os.path.join(folder, "part*")
-    cols = ["store", "events", "sales", "refunds", "voids", "net"]
-    q = receipts.run_update_log(
-        receipts.net_sales_by_store(receipts.receipt_stream(spark, source, 1)),
-        f"{root}/log", f"{root}/ckpt")
-    q.awaitTermination()
-    compacted = receipts.compact_log(spark, f"{root}/log", ["store"], cols, f"{root}/compacted")
-    latest = receipts.latest_rows(spark, f"{root}/log", ["store"], cols)
-    assert compacted.select(*cols).exceptAll(latest.select(*cols)).count() == 0
-    assert compacted.count() == latest.count()

@@ -55,9 +55,9 @@ def test_ingest(spark):
          ("c.xlsx", _book(sheet_name="Ventas", rows_xml=ROWS))],
         "path string, content binary")
     root = tempfile.mkdtemp(prefix="clientela-wb-")
-    assert workbooks.ingest_workbooks(files, f"{root}/rows", f"{root}/q", f"{root}/done") == 3
-    assert workbooks.ingest_workbooks(files, f"{root}/rows", f"{root}/q", f"{root}/done") == 0
-    rows = {r.sheet_row: r for r in spark.read.parquet(f"{root}/rows").collect()}
+    assert workbooks.ingest_workbooks(files, root) == 3
+    assert workbooks.ingest_workbooks(files, root) == 0
+    rows = {r.sheet_row: r for r in workbooks.ingested(spark, root).collect()}
     assert sorted(rows) == [2, 4]
     first, second = rows[2], rows[4]
     assert first.customer_id == "12345" and first.store == "Grifos"
@@ -65,10 +65,9 @@ def test_ingest(spark):
     assert float(first.sales) == pytest.approx(15.1235)
     assert str(second.order_ts) == "2015-03-01 00:00:00" and second.hour == 9
     assert second.sales is None and second.category is None
-    reasons = {r.path: r.reason for r in spark.read.parquet(f"{root}/q").collect()}
+    reasons = {r.path: r.reason for r in workbooks.ingested(spark, root, "quarantine").collect()}
     assert reasons["c.xlsx"] == "missing_sheet" and reasons["b.xlsx"].startswith("unreadable")
     assert "a.xlsx" not in reasons
-    assert os.path.isdir(f"{root}/done")
 
 
 def test_read_folder(spark):
@@ -81,3 +80,38 @@ def test_read_folder(spark):
     rows = workbooks.read_workbooks(spark, folder).collect()
     assert sorted(r.sheet_row for r in rows) == [2, 4]
     assert workbooks.read_workbooks(spark, folder, sheet="Otra").count() == 0
+
+
+def test_damaged_and_unusual_files(spark):
+    """Deliberately damaged and unusual workbooks, made up for the test."""
+    good = _book(rows_xml=ROWS)
+    unnumbered = ('<row><c t="inlineStr"><is><t>O9</t></is></c><c><v>1e20</v></c>'
+                  '<c><v>20151231</v></c><c><v>0.5</v></c></row>')
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(
+            packed, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    squeezed = bytearray(packed.getvalue())
+    at = squeezed.index(b"xl/worksheets/sheet2.xml") + len("xl/worksheets/sheet2.xml")
+    squeezed[at:at + 40] = b"\xff" * 40
+    files = spark.createDataFrame(
+        [("deflate.xlsx", bytes(squeezed)), ("empty.xlsx", b""), ("none.xlsx", None),
+         ("plain.xlsx", _book(rows_xml=unnumbered))], "path string, content binary")
+    root = tempfile.mkdtemp(prefix="clientela-wb-")
+    assert workbooks.ingest_workbooks(files, root) == 4
+    row, = workbooks.ingested(spark, root).collect()
+    assert (row.path, row.sheet_row, row.order_id, row.hour) == ("plain.xlsx", 2, "O9", 12)
+    assert row.order_ts is None and row.customer_id == "1.0E20"
+    bad = {r.path for r in workbooks.ingested(spark, root, "quarantine").collect()}
+    assert bad == {"deflate.xlsx", "empty.xlsx", "none.xlsx"}
+
+
+def test_run_stopped_before_its_log_is_taken_again(spark):
+    files = spark.createDataFrame([("a.xlsx", _book(rows_xml=ROWS))], "path string, content binary")
+    root = tempfile.mkdtemp(prefix="clientela-wb-")
+    typed = workbooks.typed_rows(workbooks.workbook_cells(files))
+    typed.write.parquet(f"{root}/rows/run=stopped")
+    assert workbooks.ingested(spark, root).count() == 0
+    assert workbooks.ingest_workbooks(files, root) == 1
+    assert workbooks.ingested(spark, root).count() == 2
