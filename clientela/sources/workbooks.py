@@ -235,9 +235,10 @@ def ingest_workbooks(files: DataFrame, root: str) -> int:
     done = _logged(spark, root).select("path")
     fresh = files.join(done, "path", "left_anti")
     cells = materialize(workbook_cells(fresh), "workbook-cells")
-    typed_rows(cells).write.parquet(f"{root}/rows/{run}")
+    # A file listed twice still gives each of its rows once.
+    typed_rows(cells).dropDuplicates(["path", "sheet_row"]).write.parquet(f"{root}/rows/{run}")
     (cells.where(F.col("problem").isNotNull())
-     .select("path", F.col("problem").alias("reason")).write.parquet(f"{root}/quarantine/{run}"))
+     .select("path", F.col("problem").alias("reason")).distinct().write.parquet(f"{root}/quarantine/{run}"))
     fresh.select("path").distinct().write.parquet(f"{root}/processed/{run}")
     return spark.read.schema("path string").parquet(f"{root}/processed/{run}").count()
 

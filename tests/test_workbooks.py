@@ -51,12 +51,13 @@ ROWS = (
 def test_ingest(spark):
     good = _book(rows_xml=ROWS)
     files = spark.createDataFrame(
-        [("a.xlsx", good), ("b.xlsx", good[: len(good) // 2]),
+        [("a.xlsx", good), ("a.xlsx", good), ("b.xlsx", good[: len(good) // 2]),
          ("c.xlsx", _book(sheet_name="Ventas", rows_xml=ROWS))],
         "path string, content binary")
     root = tempfile.mkdtemp(prefix="clientela-wb-")
     assert workbooks.ingest_workbooks(files, root) == 3
     assert workbooks.ingest_workbooks(files, root) == 0
+    assert workbooks.ingested(spark, root).count() == 2
     rows = {r.sheet_row: r for r in workbooks.ingested(spark, root).collect()}
     assert sorted(rows) == [2, 4]
     first, second = rows[2], rows[4]
