@@ -7,6 +7,9 @@ import zipfile
 
 import pytest
 
+from clientela import jobs
+from clientela.operators.filters import filter_stores_hours
+from clientela.plans.reports import additive_customers
 from clientela.sources import workbooks
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -116,3 +119,14 @@ def test_run_stopped_before_its_log_is_taken_again(spark):
     assert workbooks.ingested(spark, root).count() == 0
     assert workbooks.ingest_workbooks(files, root) == 1
     assert workbooks.ingested(spark, root).count() == 2
+
+
+def test_each_workbook_is_scored_alone(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    got = jobs.score_uploaded_workbooks(spark, data).collect()
+    rows = jobs.ingest_workbooks(spark, data).persist()
+    want = []
+    for path in [r.path for r in rows.select("path").distinct().collect()]:
+        alone = filter_stores_hours(rows.where(rows.path == path))
+        want += [(path, *r) for r in additive_customers(alone).collect()]
+    assert want and sorted(map(str, map(tuple, got))) == sorted(map(str, want))
