@@ -87,17 +87,20 @@ class _Marks(dict):
 
 
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer in a file does, without added special tokens.
+    """Encodes texts exactly as the tokenizer in a file does, adding no special tokens.
 
     Tokenizers of this kind never join characters across a space, nor letters
-    with punctuation, so a text is encoded word by word.  The spelling of a
-    special token inside a text is ordinary text.
+    with punctuation, so a text is encoded word by word.  A text that spells
+    one of the file's added tokens, such as ``<|endoftext|>``, goes to the
+    tokenizer as a whole, which gives that token its own id.
     """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._split = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model, self._spelling = tokenizer.model, _Spelling(tokenizer.pre_tokenizer)
+        self._whole = tokenizer
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = bool(self.direct(" "))
         self.marks, self.first = _Marks(self), _Words(self, "")
         self.later = _Words(self, " ") if self.keeps_space else self.first
@@ -109,7 +112,11 @@ class TextEncoder:
         return self._ids([piece for piece, _ in self._split.pre_tokenize_str(text)])
 
     def _ids(self, pieces: list[str]) -> bytes:
-        ids = array("I", [token.id for piece in pieces for token in self._model.tokenize(piece)])
+        return self._packed([token.id for piece in pieces for token in self._model.tokenize(piece)])
+
+    @staticmethod
+    def _packed(numbers: list[int]) -> bytes:
+        ids = array("I", numbers)
         return np.array(ids, "<u4").tobytes() if sys.byteorder == "big" else ids.tobytes()
 
     def word(self, before: str, word: str) -> bytes:
@@ -123,6 +130,9 @@ class TextEncoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
+        for token in self._added:
+            if token in text:
+                return self._packed(self._whole.encode(text, add_special_tokens=False).ids)
         if self.keeps_space and _CROSSING.search(text):  # a run of white space around a space
             return b"".join(map(self.first.__getitem__, _PIECES.findall(text)))
         head, *rest = text.split(" ")

@@ -17,16 +17,15 @@ BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @pytest.mark.parametrize("name", [BYTE, WORD])
 def test_ids_match_the_whole_text(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", " ", "　", "word", "Words,", "can't", "IT'S",
-             "42", "ÄÖ", "é", "́", "ΣΑΣ", "😀", "!?", "...", "a.b", "<|endoftext|>", "</w>", "_", "'", "ß"]
+             "42", "ÄÖ", "é", "́", "ΣΑΣ", "😀", "!?", "...", "a.b", "<|endoftext|>", "</w>", "_", "'", "ß",
+             "<|startoftext|>", "<|endof"]
     rng = random.Random(8)
     for _ in range(3000):
         text = "".join(rng.choice(parts) + " " * (rng.random() < 0.4) for _ in range(rng.randrange(12)))
@@ -34,6 +33,14 @@ def test_ids_match_the_whole_text(name):
         assert got == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name, end", [(BYTE, 50256), (WORD, 49407)])
+def test_added_tokens_keep_their_id(name, end):
+    encode = text_encoder(tokenizer_path(name))
+    ids = np.frombuffer(encode("see <|endoftext|> here"), "<u4").tolist()
+    assert ids.count(end) == 1 and len(ids) <= 4
+    assert end not in np.frombuffer(encode("see <|endoftext| > here"), "<u4")
+
+
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(1)
     for size, top in ((0, 1), (1, 1), (3000, 70_000), (5000, 9)):
@@ -51,7 +58,7 @@ def test_wavelet_matrix_answers():
 @pytest.fixture(scope="module")
 def odd_docs(spark, tmp_path_factory):
     rows = [(9, "The last, of them.", 1), (3, None, 2), (5, "", 3), (4, "two  spaces\n here", 4), (4, "again", 5),
-            (None, "no id", 6), (-7, "long text " * 40_000, 7)]
+            (None, "no id", 6), (6, "one<|endoftext|>two", 6), (-7, "long text " * 40_000, 7)]
     rows += [(k, "some words of text " * (k % 90), k) for k in range(100, 300)]
     folder = str(tmp_path_factory.mktemp("tokens"))
     table = spark.createDataFrame(rows, "doc_id long, text string, start int")
