@@ -53,6 +53,20 @@ def test_cut_tree_sizes():
         assert firsts == sorted(firsts)
 
 
+def test_rounds_give_the_same_tree(spark):
+    points = np.random.default_rng(7).normal(size=(240, 3)) * np.array([300.0, 5.0, 2000.0])
+    points[200:203] = points[0]
+    customers = spark.createDataFrame([(f"c{i:03d}", *map(float, p)) for i, p in enumerate(points)],
+                                      "customer_id string, recency double, frequency double, monetary double")
+    leaves, n, tree = clustering.ward_model(customers, finish=60, tile_clusters=50)
+    rows = tree.orderBy("step").collect()
+    want = _greedy(points)
+    assert [(r.left_id, r.right_id, r.size) for r in rows] == [(a, b, s) for a, b, _, s in want]
+    assert np.allclose([r.height for r in rows], [h for _, _, h, _ in want])
+    labels = clustering.cluster_labels(leaves, n, tree, 12).orderBy("customer_id").collect()
+    assert [r.cluster for r in labels] == clustering.cut_tree(n, want, 12).tolist()
+
+
 def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[10, 5, 100], [300, 2, 9000], [900, 40, 50000]])
