@@ -27,16 +27,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, once.
+    """Keep one row of every near-duplicate group: that with the smallest id, if any has one.
 
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by id and text, so ids may repeat or be missing.
     """
-    ids = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component_id").alias("kept_id"), F.count("*").alias("rows"))
-    special = materialize(ids.filter("doc_id <> kept_id or rows > 1").select(
-        "doc_id", (F.col("doc_id") == F.col("kept_id")).alias("repeated")), "near-duplicates")
-    repeated = docs.join(special.filter("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(special, "doc_id", "left_anti").unionByName(repeated).select(*docs.columns)
+    keyed = docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.coalesce(F.md5("text"), F.lit("")).alias("text")))
+    rows = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("kept"), F.count("*").alias("rows"))
+    special = materialize(rows.filter("row_key <> kept or rows > 1").select(
+        "row_key", (F.col("row_key") == F.col("kept")).alias("repeated")), "near-duplicates")
+    repeated = keyed.join(special.filter("repeated"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(special, "row_key", "left_anti").unionByName(repeated.select(keyed.columns)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

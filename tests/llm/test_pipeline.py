@@ -21,6 +21,13 @@ def test_each_stage_takes_effect(spark, data_root):
     assert packed.select("doc_id").distinct().count() == kept["secrets"]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three = ("".join(f"{word}{k} " for k in range(60)) for word in ("red", "blue", "green"))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, two), (None, three), (None, three)]
+    kept = C.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, one), (2, two), (None, three)} and len(kept) == 3
+
+
 def test_odd_rows_and_empty_table(spark, data_root, tmp_path):
     odd = spark.createDataFrame([(1, None, "en", "a", None), (None, "", None, None, 0), (2, "", None, None, 0),
                                  (2, "", None, None, 0)],
