@@ -71,6 +71,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df):
+    """``df`` computed once into the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table below the checkpoint root and read it back.
 
