@@ -1,17 +1,11 @@
-"""Connected components of a large graph, and cutting lineage between rounds."""
+"""Connected components of a large graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientela.session import checkpoint_root
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+from clientela.session import checkpointed
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientela.llm.components import checkpointed
+from clientela.session import checkpointed
 from clientela.sources.tables import read_table
 
 #: Shards, places of each on the ring, and how far a shard may exceed the mean load.

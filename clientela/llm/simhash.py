@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.llm.components import checkpointed, connected_components
+from clientela.llm.components import connected_components
+from clientela.session import checkpointed
 from clientela.sources.tables import read_table
 
 #: Words per shingle and the largest number of differing bits that links two texts.

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientela.llm import files
-from clientela.llm.components import checkpointed
 from clientela.llm.tokens import END_ID, text_encoder, tokenizer_path
-from clientela.session import work_dir
+from clientela.session import checkpointed, work_dir
 from clientela.sources.tables import read_table
 
 #: Tokens after which a file is closed.

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.llm import files
-from clientela.llm.components import checkpointed
-from clientela.session import materialize, work_dir
+from clientela.session import checkpointed, materialize, work_dir
 from clientela.sources.tables import read_table
 
 #: Smallest payload worth a revisit record, and compressed bytes after which a file is closed.
