@@ -29,3 +29,10 @@ def read(path: str) -> pa.NativeFile:
     """Open a file for reading from its first byte on."""
     system, place = _located(path)
     return system.open_input_stream(place, compression=None)
+
+
+def random_access(path: str, whole: bool = False) -> pa.NativeFile:
+    """Open a file for reading at any place; the ``whole`` file is fetched in one go."""
+    system, place = _located(path)
+    source = system.open_input_file(place)
+    return pa.BufferReader(source.read_buffer()) if whole else source

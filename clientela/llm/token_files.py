@@ -1,15 +1,17 @@
 """Token files that answer questions without being unpacked.
 
 A file holds the ids of consecutive documents as a wavelet matrix: one plane
-of bits per binary digit, each stably sorted by the digits before it.  With
-the number of ones before each block, the matrix gives the token at a place,
-counts a token before a place and finds its n-th occurrence in a few steps.
+of bits per binary digit, each stably sorted by the digits before it.  Planes
+are compressed in short blocks, and a table of the ones before each block is
+stored beside them.  So the token at a place, the count of a token before a
+place and the place of its n-th occurrence each take a few blocks of the file.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,43 +27,55 @@ from clientela.sources.tables import read_table
 
 #: Tokens after which a file is closed.
 FILE_TOKENS = 4_000_000
-_BLOCK = 64  # bytes of a plane per rank entry
+#: Bytes of a plane that are compressed together and share a rank entry.
+BLOCK = 8_192
 
 
 class WaveletMatrix:
-    """A sequence of non-negative integers as bit planes with rank support."""
+    """A sequence of non-negative integers as bit planes with rank support.
 
-    def __init__(self, planes: np.ndarray, zeros: np.ndarray, size: int) -> None:
-        self.planes, self.zeros, self.size = planes, zeros, size
-        whole = np.pad(planes, ((0, 0), (0, -planes.shape[1] % _BLOCK)))
-        ones = np.bitwise_count(whole).reshape(len(planes), -1, _BLOCK).sum(2, dtype=np.int64)
-        self._before = np.pad(np.cumsum(ones, 1), ((0, 0), (1, 0)))
+    ``block`` gives the bytes of a plane's block, ``before`` the ones of each
+    plane before each block, and ``zeros`` the zeros of each plane.
+    """
+
+    def __init__(self, block: Callable[[int, int], np.ndarray], before: np.ndarray, zeros: np.ndarray,
+                 size: int) -> None:
+        self.block, self.before, self.zeros, self.size = block, before, zeros, size
 
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         """From an array of non-negative integers."""
         digits = max(int(values.max(initial=0)).bit_length(), 1)
         values = values.astype(np.uint16 if digits <= 16 else np.uint32)
-        planes, zeros = [], []
-        for digit in reversed(range(digits)):
+        planes = np.zeros((digits, -(-max(len(values), 1) // (8 * BLOCK)), BLOCK), np.uint8)
+        zeros = np.zeros(digits, np.int64)
+        for plane, digit in enumerate(reversed(range(digits))):
             bits = (values >> digit & 1).astype(bool)
-            planes.append(np.packbits(bits))
+            packed = np.packbits(bits)
+            planes[plane].reshape(-1)[:len(packed)] = packed
             values = np.concatenate([values[~bits], values[bits]])
-            zeros.append(len(values) - int(bits.sum()))
-        return cls(np.array(planes), np.array(zeros, np.int64), len(values))
+            zeros[plane] = len(values) - np.count_nonzero(bits)
+        ones = np.bitwise_count(planes.view(np.uint64)).sum(2, dtype=np.int64)
+        return cls(lambda plane, block: planes[plane, block], np.pad(np.cumsum(ones, 1), ((0, 0), (1, 0))),
+                   zeros, len(values))
 
     def _ones(self, plane: int, place: int) -> int:
         """Ones of a plane before ``place``."""
-        block, (byte, bit) = place // (8 * _BLOCK), divmod(place, 8)
-        ones = self._before[plane, block] + np.bitwise_count(
-            self.planes[plane, block * _BLOCK:byte]).sum(dtype=np.int64)
-        return int(ones) + (int(self.planes[plane, byte]) >> (8 - bit)).bit_count() if bit else int(ones)
+        block, inside = divmod(place, 8 * BLOCK)
+        ones = int(self.before[plane, block])
+        if inside:
+            byte, bit = divmod(inside, 8)
+            data = self.block(plane, block)
+            ones += int(np.bitwise_count(data[:byte]).sum(dtype=np.int64))
+            ones += (int(data[byte]) >> (8 - bit)).bit_count() if bit else 0
+        return ones
 
     def __getitem__(self, place: int) -> int:
         """The value at ``place``."""
         value = 0
         for plane, zeros in enumerate(self.zeros):
-            bit = int(self.planes[plane, place // 8]) >> (7 - place % 8) & 1
+            block, inside = divmod(place, 8 * BLOCK)
+            bit = int(self.block(plane, block)[inside // 8]) >> (7 - inside % 8) & 1
             ones = self._ones(plane, place)
             place = int(zeros) + ones if bit else place - ones
             value = value << 1 | bit
@@ -95,22 +109,19 @@ class WaveletMatrix:
         return place
 
     def _select(self, plane: int, bit: int, number: int) -> int:
-        """Place of the ``number``-th zero or one of a plane, by halving over ranks."""
-        low, high = 0, self.size
-        while low < high:
-            middle = (low + high) // 2
-            ones = self._ones(plane, middle + 1)
-            if (ones if bit else middle + 1 - ones) > number:
-                high = middle
-            else:
-                low = middle + 1
-        return low
+        """Place of the ``number``-th zero or one of a plane: its block by rank, then inside it."""
+        ones = self.before[plane]
+        ranks = ones if bit else 8 * BLOCK * np.arange(len(ones)) - ones
+        block = int(np.searchsorted(ranks, number, "right")) - 1
+        inside = np.flatnonzero(np.unpackbits(self.block(plane, block)) == bit)[number - int(ranks[block])]
+        return 8 * BLOCK * block + int(inside)
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
         values = np.zeros(self.size, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for plane in reversed(range(len(self.zeros))):
-            bits = np.unpackbits(self.planes[plane], count=self.size).astype(bool)
+            packed = np.concatenate([self.block(plane, k) for k in range(self.before.shape[1] - 1)])
+            bits = np.unpackbits(packed, count=self.size).astype(bool)
             above = np.empty_like(values)
             above[~bits] = values[:self.zeros[plane]]
             above[bits] = values[self.zeros[plane]:] | values.dtype.type(1 << (len(self.zeros) - 1 - plane))
@@ -119,20 +130,42 @@ class WaveletMatrix:
 
 
 def save_tokens(path: str, tokens: np.ndarray, doc_ids: list, lengths: list[int]) -> None:
-    """Write one file: the wavelet matrix, the documents' ids (null allowed) and lengths."""
-    matrix, packed = WaveletMatrix.build(tokens), io.BytesIO()
-    np.savez(packed, planes=matrix.planes, zeros=matrix.zeros, size=matrix.size, lengths=lengths,
-             doc_ids=[0 if d is None else d for d in doc_ids], known=[d is not None for d in doc_ids])
+    """Write one file: the wavelet matrix, the documents' ids (null allowed) and lengths.
+
+    The file starts with the size of its index.  The index holds everything
+    but the planes, and where each of their blocks begins after it.
+    """
+    matrix, index, compress = WaveletMatrix.build(tokens), io.BytesIO(), zstandard.ZstdCompressor(1).compress
+    blocks = [compress(matrix.block(plane, block).data) for plane in range(len(matrix.zeros))
+              for block in range(matrix.before.shape[1] - 1)]
+    np.savez(index, begins=np.cumsum([0, *map(len, blocks)]), before=matrix.before, zeros=matrix.zeros,
+             size=matrix.size, lengths=lengths, doc_ids=[0 if d is None else d for d in doc_ids],
+             known=[d is not None for d in doc_ids])
+    packed = compress(index.getvalue())
     with files.create(path) as out:
-        out.write(zstandard.compress(packed.getbuffer(), 1))
+        out.write(len(packed).to_bytes(8, "little") + packed)
+        out.write(b"".join(blocks))
+
+
+def load_tokens(path: str, whole: bool = False) -> tuple[WaveletMatrix, list, np.ndarray]:
+    """Matrix, document ids and document lengths of one file.
+
+    The matrix reads a block when a question needs it, or everything at once
+    if the ``whole`` file is wanted.
+    """
+    source = files.random_access(path, whole)
+    end = 8 + int.from_bytes(source.read_at(8, 0), "little")
+    index = np.load(io.BytesIO(zstandard.decompress(source.read_at(end - 8, 8))))
+    begins, before = index["begins"], index["before"]
+    unpack = zstandard.ZstdDecompressor().decompress
 
+    def block(plane: int, number: int) -> np.ndarray:
+        at = plane * (before.shape[1] - 1) + number
+        return np.frombuffer(unpack(source.read_at(int(begins[at + 1] - begins[at]), end + int(begins[at]))), np.uint8)
 
-def load_tokens(path: str) -> tuple[WaveletMatrix, list, np.ndarray]:
-    """Matrix, document ids and document lengths of one file."""
-    with files.read(path) as source:
-        packed = np.load(io.BytesIO(zstandard.decompress(source.read())))
-    ids = [int(d) if known else None for d, known in zip(packed["doc_ids"], packed["known"])]
-    return WaveletMatrix(packed["planes"], packed["zeros"], int(packed["size"])), ids, packed["lengths"]
+    ids = [int(d) if known else None for d, known in zip(index["doc_ids"], index["known"])]
+    return (WaveletMatrix(block if whole else lru_cache(64)(block), before, index["zeros"], int(index["size"])),
+            ids, index["lengths"])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
@@ -181,7 +214,7 @@ def read_token_files(listed: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"]):
-                matrix, doc_ids, lengths = load_tokens(path)
+                matrix, doc_ids, lengths = load_tokens(path, whole=True)
                 data, ends = matrix.values().astype("<u4").tobytes(), np.cumsum(lengths)
                 yield pd.DataFrame({
                     "doc_id": pd.array(doc_ids, "Int64"), "start": start + ends - lengths, "n_tokens": lengths,

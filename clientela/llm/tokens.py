@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: Id that closes every document.
 END_ID = 2
 #: Words in each half of a task's memory.
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
 
 # White space as tokenizers see it: Python also counts the separators 1C to 1F.
 _CROSSING = re.compile(r" (?:[^\S\x1c-\x1f]|\Z)")
@@ -41,17 +41,18 @@ class _Words(dict):
         self.encoder, self.before, self.older = encoder, before, {}
 
     def __missing__(self, word: str) -> bytes:
-        if not word.isalpha():
+        if word[-1:] in self.encoder.ends:
             core = word.rstrip(_MARKS)
-            if core != word and core.isalpha():
+            if core.isalpha():
                 ids = self[core] + self.encoder.marks[word[len(core):]]
                 if len(word) <= _SHORT:
                     self[word] = ids
                 return ids
+        if "\n" in word:
             lines = word.split("\n")
-            if len(lines) > 1 and all(lines) and not any(c.isspace() for c in "".join(lines)):
+            if all(lines) and not any(c.isspace() for c in "".join(lines)):
                 first, feed = self.encoder.first, self.encoder.marks["\n"]
-                return self[lines[0]] + b"".join(feed + first[line] for line in lines[1:])
+                return self[lines[0]] + b"".join([feed + first[line] for line in lines[1:]])
         ids = self.older.get(word)
         if ids is None:
             ids = self.encoder.word(self.before, word)
@@ -86,6 +87,14 @@ class _Marks(dict):
         return ids
 
 
+def _packed(numbers: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers, whatever the machine's own order."""
+    ids = array("I", numbers)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer in a file does, adding no special tokens.
 
@@ -99,7 +108,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._split = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model, self._spelling = tokenizer.model, _Spelling(tokenizer.pre_tokenizer)
-        self._whole = tokenizer
+        self._whole, self._space, self.ends = tokenizer, self._spelling[32], frozenset(_MARKS)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = bool(self.direct(" "))
         self.marks, self.first = _Marks(self), _Words(self, "")
@@ -112,19 +121,15 @@ class TextEncoder:
         return self._ids([piece for piece, _ in self._split.pre_tokenize_str(text)])
 
     def _ids(self, pieces: list[str]) -> bytes:
-        return self._packed([token.id for piece in pieces for token in self._model.tokenize(piece)])
-
-    @staticmethod
-    def _packed(numbers: list[int]) -> bytes:
-        ids = array("I", numbers)
-        return np.array(ids, "<u4").tobytes() if sys.byteorder == "big" else ids.tobytes()
+        return _packed([token.id for piece in pieces for token in self._model.tokenize(piece)])
 
     def word(self, before: str, word: str) -> bytes:
         """Ids of a word: letters only are one piece, whose split is known beforehand."""
         text = self._normalizer.normalize_str(word) if self._normalizer else word
-        if text.isalpha():
-            return self._ids([(before + text).translate(self._spelling)])
-        return self.direct(before + word)
+        if not text.isalpha():
+            return self.direct(before + word)
+        spelled = text if text.isascii() else text.translate(self._spelling)
+        return _packed([token.id for token in self._model.tokenize(self._space + spelled if before else spelled)])
 
     def __call__(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null."""
@@ -132,7 +137,7 @@ class TextEncoder:
             return b""
         for token in self._added:
             if token in text:
-                return self._packed(self._whole.encode(text, add_special_tokens=False).ids)
+                return _packed(self._whole.encode(text, add_special_tokens=False).ids)
         if self.keeps_space and _CROSSING.search(text):  # a run of white space around a space
             return b"".join(map(self.first.__getitem__, _PIECES.findall(text)))
         head, *rest = text.split(" ")

@@ -55,6 +55,22 @@ def test_wavelet_matrix_answers():
         assert matrix.count(1 << 20) == 0 and matrix.find(0, size) == -1
 
 
+def test_a_question_unpacks_few_blocks(tmp_path):
+    tokens = np.random.default_rng(3).integers(0, 50_000, 400_000).astype("<u4")
+    tokens[5::1000] = 7
+    path = str(tmp_path / "a" / "some.tokens")
+    W.save_tokens(path, tokens, [4, None], [399_999, 1])
+    matrix, doc_ids, lengths = W.load_tokens(path)
+    unpacked, block = set(), matrix.block
+    matrix.block = lambda plane, number: unpacked.add((plane, number)) or block(plane, number)
+    assert matrix[123_456] == tokens[123_456] and len(unpacked) == len(matrix.zeros) == 16
+    assert (matrix.before.shape[1] - 1) * 16 > 100
+    assert matrix.count(7) == (tokens == 7).sum() and matrix.find(7, 250) == np.flatnonzero(tokens == 7)[250]
+    assert len(unpacked) < 80
+    assert (doc_ids, lengths.tolist()) == ([4, None], [399_999, 1])
+    assert (W.load_tokens(path, whole=True)[0].values() == tokens).all()
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark, tmp_path_factory):
     rows = [(9, "The last, of them.", 1), (3, None, 2), (5, "", 3), (4, "two  spaces\n here", 4), (4, "again", 5),
