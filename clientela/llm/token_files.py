@@ -53,8 +53,8 @@ class WaveletMatrix:
             bits = (values >> digit & 1).astype(bool)
             packed = np.packbits(bits)
             planes[plane].reshape(-1)[:len(packed)] = packed
-            values = np.concatenate([values[~bits], values[bits]])
-            zeros[plane] = len(values) - np.count_nonzero(bits)
+            low, high = np.flatnonzero(~bits), np.flatnonzero(bits)
+            values, zeros[plane] = np.concatenate([values[low], values[high]]), len(low)
         ones = np.bitwise_count(planes.view(np.uint64)).sum(2, dtype=np.int64)
         return cls(lambda plane, block: planes[plane, block], np.pad(np.cumsum(ones, 1), ((0, 0), (1, 0))),
                    zeros, len(values))
@@ -123,8 +123,8 @@ class WaveletMatrix:
             packed = np.concatenate([self.block(plane, k) for k in range(self.before.shape[1] - 1)])
             bits = np.unpackbits(packed, count=self.size).astype(bool)
             above = np.empty_like(values)
-            above[~bits] = values[:self.zeros[plane]]
-            above[bits] = values[self.zeros[plane]:] | values.dtype.type(1 << (len(self.zeros) - 1 - plane))
+            above[np.flatnonzero(~bits)] = values[:self.zeros[plane]]
+            above[np.flatnonzero(bits)] = values[self.zeros[plane]:] | values.dtype.type(1 << (len(self.zeros) - 1 - plane))
             values = above
         return values
 
