@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyarrow import fs
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds a path, and the path inside it."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
 
 
@@ -20,19 +21,19 @@ def new_file(folder: str, ending: str) -> str:
 
 def create(path: str) -> pa.NativeFile:
     """Open a new file for writing, in any store pyarrow reaches, and make its folder."""
-    system, place = _located(path)
+    system, place = located(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
     return system.open_output_stream(place, compression=None)
 
 
 def read(path: str) -> pa.NativeFile:
     """Open a file for reading from its first byte on."""
-    system, place = _located(path)
+    system, place = located(path)
     return system.open_input_stream(place, compression=None)
 
 
 def random_access(path: str, whole: bool = False) -> pa.NativeFile:
     """Open a file for reading at any place; the ``whole`` file is fetched in one go."""
-    system, place = _located(path)
+    system, place = located(path)
     source = system.open_input_file(place)
     return pa.BufferReader(source.read_buffer()) if whole else source

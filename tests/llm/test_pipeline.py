@@ -28,6 +28,18 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(1, one), (2, two), (None, three)} and len(kept) == 3
 
 
+def test_columns_of_any_name_survive(spark, tmp_path):
+    text = "".join(f"word{k} " for k in range(80))
+    rows = [(1, text, "a", 5, "x", "l"), (2, text, "b", 6, "y", "m"), (3, "another text", "c", 7, "z", "n")]
+    schema = "doc_id long, text string, row_key string, row int, file string, _metadata string"
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/docs")
+    for table in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        kept = C.keep_one_of_each_group(spark, table, "")
+        assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+
+
 def test_odd_rows_and_empty_table(spark, data_root, tmp_path):
     odd = spark.createDataFrame([(1, None, "en", "a", None), (None, "", None, None, 0), (2, "", None, None, 0),
                                  (2, "", None, None, 0)],
