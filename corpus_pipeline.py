@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.llm.addresses import address, stored, without_rows
 from clientela.llm.decontamination import benchmark_items, leaked_items
 from clientela.llm.packing import pack_documents
 from clientela.llm.quality import GOOD, quality_labels, quality_score, train_quality
@@ -29,17 +30,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group: that with the smallest id, if any has one.
 
-    Rows are told apart by id and text, so ids may repeat or be missing.
+    Rows are told apart by their place in the stored table, so ids may repeat
+    or be missing.  Texts stay where they are; only fingerprints are shuffled.
     """
-    keyed = docs.withColumn("row_key", F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
-        F.coalesce(F.md5("text"), F.lit("")).alias("text")))
-    rows = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).groupBy(
-        F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("kept"), F.count("*").alias("rows"))
-    special = materialize(rows.filter("row_key <> kept or rows > 1").select(
-        "row_key", (F.col("row_key") == F.col("kept")).alias("repeated")), "near-duplicates")
-    repeated = keyed.join(special.filter("repeated"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return keyed.join(special, "row_key", "left_anti").unionByName(repeated.select(keyed.columns)).select(*docs.columns)
+    docs = stored(docs)
+    place = address(docs)
+    groups = near_duplicates(docs.select(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+        place["file"].alias("file"), place["row"].alias("row")).alias("doc_id"), "text"))
+    return without_rows(docs, groups.filter("doc_id <> component_id").select("doc_id.file", "doc_id.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
