@@ -124,7 +124,8 @@ class WaveletMatrix:
             bits = np.unpackbits(packed, count=self.size).astype(bool)
             above = np.empty_like(values)
             above[np.flatnonzero(~bits)] = values[:self.zeros[plane]]
-            above[np.flatnonzero(bits)] = values[self.zeros[plane]:] | values.dtype.type(1 << (len(self.zeros) - 1 - plane))
+            digit = values.dtype.type(1 << (len(self.zeros) - 1 - plane))
+            above[np.flatnonzero(bits)] = values[self.zeros[plane]:] | digit
             values = above
         return values
 
