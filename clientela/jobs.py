@@ -18,8 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.operators import (campaigns, clustering, filters, quality, rfm as R, sales as S,
-                                 sketches, stats, stores as ST)
+from clientela.operators import (baskets, campaigns, clustering, filters, quality, rfm as R,
+                                 sales as S, sketches, stats, store_labels, stores as ST)
 from clientela.plans import history, incremental, reports
 from clientela.schema import DEFAULT_AS_OF, TXN_LINES_SCHEMA
 from clientela.session import materialize, work_dir
@@ -61,6 +61,14 @@ def land_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("order_date", "txn_time")
 
 
+def harmonise_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed table with one label for all spellings of a store."""
+    path = work_dir(spark, "tx-harmonised")
+    write_transactions(store_labels.harmonise_stores(read_transactions(spark, data_dir)), path)
+    return spark.read.parquet(path).select("line_key", "order_id", "customer_id", "order_ts", "hour",
+                                           "raw_store", "store", "category", "sales")
+
+
 def parse_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed row's order-date text and its parsed timestamp."""
     raw = read_table(spark, data_dir, "txn_lines")
@@ -365,6 +373,11 @@ def store_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_customer_overlap(_filtered(spark, data_dir))
 
 
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories bought together in one order, and their lift over chance."""
+    return baskets.category_affinity(read_transactions(spark, data_dir))
+
+
 # --- campaigns and exports ------------------------------------------------------
 
 def promotion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +393,15 @@ def segment_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return playbook
 
 
+def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's offers at the playbook stores they buy in, also written as CSV."""
+    contacts = materialize(campaigns.contact_list(
+        read_transactions(spark, data_dir), _code(spark, data_dir),
+        read_table(spark, data_dir, "playbook_offers")), "contacts")
+    write_campaign_csv(contacts, work_dir(spark, "contacts-csv"))
+    return contacts
+
+
 def rfm_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the additive customer table as CSV and return the rows read back."""
     customers = _additive(spark, data_dir)
@@ -489,6 +511,11 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_migration(read_transactions(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months."""
+    return history.cohort_retention(read_transactions(spark, data_dir))
+
+
 def rfm_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive RFM inside each store with the store's own edges."""
     return history.rfm_per_store(read_transactions(spark, data_dir))
@@ -630,15 +657,13 @@ def stream_window_sales(spark: SparkSession, data_dir: str,
     """Hourly event-time windows per store, emitted when closed, plus the final close."""
     root = state_dir or work_dir(spark, "stream-windows")
     source = table_glob(data_dir, "pos_receipts")
-    query = receipts.run_append(receipts.window_sales(receipts.receipt_stream(spark, source)),
-                                f"{root}/windows", f"{root}/checkpoint")
-    _drain(query)
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m and not m.startswith("1970")]
+    _drain(receipts.run_append(receipts.window_sales(receipts.receipt_stream(spark, source)),
+                               f"{root}/windows", f"{root}/checkpoint"))
     closed = _read_or_empty(spark, f"{root}/windows",
                             "store string, window_start timestamp, events bigint, "
                             "net_amount decimal(28,2)")
-    still_open = receipts.close_open_windows(spark, source, marks[-1] if marks else None)
+    still_open = receipts.close_open_windows(
+        spark, source, receipts.stored_watermark(spark, f"{root}/checkpoint"))
     return closed.unionByName(still_open)
 
 

@@ -111,3 +111,23 @@ def rfm_per_store(tx: DataFrame, lo: int = 0, hi: int = 23) -> DataFrame:
     metrics = materialize(R.rfm_by_rows(rows, group_cols=["store"]), "store-metrics")
     return R.additive_scores(metrics, group_cols=["store"]).select(
         "store", "customer_id", "recency", "frequency", "monetary", "r", "f", "m", "rfm_score")
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy again in each later month.
+
+    Returns ``(cohort, month_offset, customers, cohort_size, retention_pct)``
+    for every month with a buyer; the first has offset 0 and 100 percent.  A
+    customer is reduced to the distinct months of their purchases at once, so
+    an account with very many rows weighs no more than its months.
+    """
+    bought = tx.where("customer_id is not null and order_ts is not null").select(
+        "customer_id", F.trunc(F.to_date("order_ts"), "month").alias("month"))
+    months = bought.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    visits = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    calendar = lambda day: F.year(day) * 12 + F.month(day)
+    counts = visits.groupBy("cohort", (calendar("month") - calendar("cohort")).alias("month_offset")).agg(
+        F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn(
+        "retention_pct", 100.0 * F.col("customers") / F.col("cohort_size"))

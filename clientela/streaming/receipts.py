@@ -22,6 +22,7 @@ Net amount = sales plus refunds (already negative) minus voids.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,6 +256,13 @@ def window_sales(events: DataFrame, lateness: str = "24 hours",
                     "net_amount"))
 
 
+def stored_watermark(spark: SparkSession, checkpoint: str) -> str | None:
+    """The watermark that a stream had reached when it last stopped, from its offset log."""
+    mark = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    reached = spark.read.text(f"{checkpoint}/offsets").agg(F.max(mark)).first()[0]
+    return _dt.datetime.fromtimestamp(reached / 1000, _dt.timezone.utc).isoformat() if reached else None
+
+
 def close_open_windows(spark: SparkSession, source: str, watermark: str | None,
                        width_s: int = 3600) -> DataFrame:
     """At the end of a finite feed, the windows the watermark has not closed yet.

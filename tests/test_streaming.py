@@ -162,3 +162,18 @@ def test_window_sink_restart_writes_each_window_once(spark, feed):
     closed = spark.read.parquet(f"{root}/w")
     assert closed.count() > 0
     assert closed.groupBy("store", "window_start").count().where("count > 1").count() == 0
+
+
+def test_window_job_gives_each_window_once_however_often_it_runs(spark, feed, tmp_path):
+    folder, src = feed
+    table, root = f"{tmp_path}/pos_receipts.parquet", f"{tmp_path}/state"
+    for parts in ("part[12]", "part*", None):
+        if parts:
+            spark.read.parquet(f"{folder}/{parts}").write.mode("append").parquet(table)
+        runs = [jobs.stream_window_sales(spark, str(tmp_path), root).collect() for _ in range(2)]
+        assert sorted(runs[0]) == sorted(runs[1])
+        keys = {(r.store, r.window_start) for r in runs[0]}
+        assert len(keys) == len(runs[0]) > 0
+    on_time = spark.read.parquet(src).where("store is not null and received_at - event_ts <= interval 1 day")
+    want = on_time.select("store", F.date_trunc("hour", "event_ts").alias("window_start")).distinct()
+    assert {(r.store, r.window_start) for r in want.collect()} <= keys
