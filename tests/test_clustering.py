@@ -35,7 +35,7 @@ def _greedy(points):
 def test_merges_match_greedy(seed):
     rng = np.random.default_rng(seed)
     points = rng.normal(size=(35, 3)) * np.array([300.0, 5.0, 2000.0])
-    got = clustering.nn_chain_ward(points)
+    got = clustering.greedy_ward(points)
     want = _greedy(points)
     assert [(a, b, s) for a, b, _, s in got] == [(a, b, s) for a, b, _, s in want]
     assert np.allclose([g[2] for g in got], [w[2] for w in want])
@@ -43,9 +43,33 @@ def test_merges_match_greedy(seed):
     assert heights == sorted(heights)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_ties_go_to_the_smaller_ids(seed):
+    points = np.random.default_rng(seed).integers(0, 2 + seed % 3, (45, 3)).astype(float)
+    assert clustering.greedy_ward(np.zeros((4, 3)))[:3] == [(0, 1, 0.0, 2), (2, 3, 0.0, 2), (4, 5, 0.0, 4)]
+    flat = np.repeat(np.random.default_rng(seed).normal(size=(7, 3)), 9, 0)[np.random.default_rng(seed).permutation(63)]
+    got, want = clustering.greedy_ward(flat), _greedy(flat)
+    assert [(a, b, s) for a, b, _, s in got] == [(a, b, s) for a, b, _, s in want]
+    got, want = clustering.greedy_ward(points), _greedy(points)
+    zeros = sum(h == 0 for _, _, h, _ in want)
+    assert got[:zeros] == want[:zeros] and np.allclose([g[2] for g in got], [w[2] for w in want])
+
+
+def test_equal_customers_merge_alike_at_every_size(spark):
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.normal(size=(25, 3)), rng.integers(1, 14, 25), 0)
+    points = points[rng.permutation(len(points))]
+    customers = spark.createDataFrame([(f"c{i:03d}", *map(float, p)) for i, p in enumerate(points)],
+                                      "customer_id string, recency double, frequency double, monetary double")
+    want = [(a, b, s) for a, b, _, s in _greedy(points)]
+    for finish in (10_000, 12):
+        tree = clustering.ward_model(customers, finish=finish, tile_clusters=20)[2].orderBy("step").collect()
+        assert [(r.left_id, r.right_id, r.size) for r in tree] == want, finish
+
+
 def test_cut_tree_sizes():
     points = np.random.default_rng(5).normal(size=(40, 3))
-    merges = clustering.nn_chain_ward(points)
+    merges = clustering.greedy_ward(points)
     for p in (1, 3, 12, 40):
         labels = clustering.cut_tree(40, merges, p)
         assert len(set(labels)) == p
