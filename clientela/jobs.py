@@ -18,9 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientela.operators import (baskets, campaigns, clustering, filters, quality, rfm as R,
-                                 sales as S, sketches, stats, store_labels, stores as ST)
-from clientela.plans import history, incremental, reports
+from clientela.operators import (baskets, campaigns, clustering, filters, profiles, quality,
+                                 rfm as R, sales as S, sketches, stats, store_labels, stores as ST)
+from clientela.plans import history, incremental, reconciliation, reports
 from clientela.schema import DEFAULT_AS_OF, TXN_LINES_SCHEMA
 from clientela.session import materialize, work_dir
 from clientela.sources.csv import read_csv_text, write_campaign_csv, write_rfm_csv
@@ -373,6 +373,16 @@ def store_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_customer_overlap(_filtered(spark, data_dir))
 
 
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase history, segment and habits of every customer."""
+    return profiles.customer_profiles(read_transactions(spark, data_dir), _code(spark, data_dir))
+
+
+def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who have stayed away for longer than ever before."""
+    return profiles.overdue_customers(read_transactions(spark, data_dir))
+
+
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories bought together in one order, and their lift over chance."""
     return baskets.category_affinity(read_transactions(spark, data_dir))
@@ -402,6 +412,11 @@ def campaign_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts
 
 
+def campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of every segment held back, to measure a campaign's effect."""
+    return campaigns.holdout(_code(spark, data_dir, keep=True))
+
+
 def rfm_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the additive customer table as CSV and return the rows read back."""
     customers = _additive(spark, data_dir)
@@ -470,6 +485,17 @@ def dedupe_reexported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_reexported_lines(read_table(spark, data_dir, "txn_lines"))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales grow while late rows land."""
+    return reconciliation.sales_restatements(read_transactions(spark, data_dir))
+
+
+def reconcile_sheets_with_tills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported sales beside those of the till feed, per store and day."""
+    return reconciliation.sheets_against_tills(read_transactions(spark, data_dir),
+                                               read_table(spark, data_dir, "pos_receipts"))
+
+
 # --- approximations ------------------------------------------------------------------
 
 def approx_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:

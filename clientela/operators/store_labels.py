@@ -18,7 +18,8 @@ def label_key(label: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def _keys(labels: pd.Series) -> pd.Series:
+def store_key(labels: pd.Series) -> pd.Series:
+    """:func:`label_key` of a column; null stays null."""
     return labels.map(label_key, na_action="ignore")
 
 
@@ -28,7 +29,7 @@ def canonical_labels(tx: DataFrame) -> DataFrame:
     That is the spelling of most rows; ties go to the first in byte order.
     """
     used = tx.where("store is not null").groupBy("store").agg(F.count("*").alias("rows"))
-    keyed = materialize(used.withColumn("key", _keys("store")), "store-labels")
+    keyed = materialize(used.withColumn("key", store_key("store")), "store-labels")
     best = keyed.groupBy("key").agg(F.min(F.struct((-F.col("rows")).alias("rows"), "store")).alias("best"))
     return keyed.join(best, "key").select(F.col("store").alias("raw_store"), F.col("best.store").alias("store"))
 

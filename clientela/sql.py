@@ -389,6 +389,60 @@ FROM additive""",
     "stream_dedupe_receipts": """
 SELECT event_id, receipt_no, terminal_id, store, customer_id, category, kind, ref_event_id, amount,
        event_ts, received_at, copies FROM events""",
+    "category_affinity": """
+, held AS (SELECT DISTINCT order_id, category FROM tx WHERE order_id IS NOT NULL AND category IS NOT NULL),
+single AS (SELECT category, count(*) AS n FROM held GROUP BY category),
+together AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category GROUP BY ALL)
+SELECT category_a, category_b, orders, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM together JOIN single a ON a.category = category_a JOIN single b ON b.category = category_b""",
+    "cohort_retention": """
+, months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month FROM tx
+             WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM months)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_offset, count(*) AS customers,
+       any_value(size) AS cohort_size, 100.0::DOUBLE * count(*) / any_value(size) AS retention_pct
+FROM cohorts JOIN (SELECT cohort, count(DISTINCT customer_id) AS size FROM cohorts GROUP BY cohort) USING (cohort)
+GROUP BY cohort, month""",
+    "overdue_customers": """
+, days AS (SELECT DISTINCT customer_id, CAST(order_ts AS DATE) AS day FROM tx
+           WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days)
+SELECT customer_id, count(*) AS purchase_days, max(day) AS last_date,
+       CAST(DATE '2015-12-31' - max(day) AS INTEGER) AS days_away,
+       CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS usual_gap, CAST(max(gap) AS INTEGER) AS longest_gap
+FROM gaps GROUP BY customer_id HAVING DATE '2015-12-31' - max(day) > max(gap)""",
+    "sales_restatements": """
+, months AS (SELECT CAST(date_trunc('month', order_ts) AS DATE) AS sales_month,
+                    CAST(date_trunc('month', loaded_at) AS DATE) AS load_month, count(*) AS "rows",
+                    CAST(coalesce(sum(sales), 0) AS DECIMAL(28,4)) AS sales
+             FROM tx WHERE order_ts IS NOT NULL GROUP BY ALL)
+SELECT *, sum(sales) OVER so_far AS known_sales,
+       100.0::DOUBLE * sum("rows") OVER so_far / sum("rows") OVER (PARTITION BY sales_month) AS complete_pct
+FROM months WINDOW so_far AS (PARTITION BY sales_month ORDER BY load_month)""",
+    "reconcile_sheets_with_tills": """
+, sides AS (
+  SELECT store, CAST(order_ts AS DATE) AS date, 1 AS s, 0 AS t, coalesce(sales, 0) AS sheet, 0.00 AS till FROM tx
+  UNION ALL
+  SELECT store, CAST(event_ts AS DATE), 0, 1, 0, CASE WHEN kind = 'void' THEN -amount ELSE amount END FROM events)
+SELECT lower(trim(nfc_normalize(store), E' \t\n\r\u00a0')) AS store, date, CAST(sum(s) AS BIGINT) AS sheet_rows,
+       CAST(sum(t) AS BIGINT) AS till_events, sum(sheet) AS sheet_sales, sum(till) AS till_sales,
+       sum(sheet) - sum(till) AS difference
+FROM sides GROUP BY 1, 2""",
+    "customer_profiles": """
+, held AS (SELECT DISTINCT customer_id, order_id, unnest([{'k': 's', 'n': NULL, 't': store},
+             {'k': 'h', 'n': hour, 't': NULL}, {'k': 'c', 'n': NULL, 't': category}]) AS v
+           FROM tx WHERE customer_id IS NOT NULL AND order_id IS NOT NULL),
+ranked AS (SELECT customer_id, v, row_number() OVER (PARTITION BY customer_id, v.k ORDER BY count(*) DESC, v.n, v.t) AS k
+           FROM held WHERE v.n IS NOT NULL OR v.t IS NOT NULL GROUP BY customer_id, v),
+usual AS (SELECT customer_id, max(v.t) FILTER (v.k = 's') AS usual_store, max(v.n) FILTER (v.k = 'h') AS usual_hour,
+                 max(v.t) FILTER (v.k = 'c') AS usual_category FROM ranked WHERE k = 1 GROUP BY customer_id)
+SELECT customer_id, first_date, last_date, orders, spend, segment, usual_store, usual_hour, usual_category
+FROM (SELECT customer_id, CAST(min(order_ts) AS DATE) AS first_date, CAST(max(order_ts) AS DATE) AS last_date,
+             count(DISTINCT order_id) AS orders, coalesce(sum(sales), 0) AS spend
+      FROM tx WHERE customer_id IS NOT NULL GROUP BY customer_id)
+LEFT JOIN segmented USING (customer_id) LEFT JOIN usual USING (customer_id)""",
 }
 
 

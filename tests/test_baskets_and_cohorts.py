@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from clientela.operators import campaigns
 from clientela.operators.baskets import category_affinity
 from clientela.operators.store_labels import harmonise_stores
@@ -31,7 +33,7 @@ def test_category_affinity_matches_all_pairs(spark):
 
 def test_spellings_of_a_store_get_one_label(spark):
     labels = ["Café", " café", "CAFÉ\t", "Café", "Cafe", "Café Sur", None, "", " ", "Grifos", "grifos"]
-    rows = [(k, label, 1.0) for k, label in enumerate(labels)] + [(20, "Café", 1.0), (21, "grifos", 1.0), (21, "grifos", 1.0)]
+    rows = [(k, label, 1.0) for k, label in enumerate(labels)] + [(20, "Café", 1.0)] + [(21, "grifos", 1.0)] * 2
     tx = spark.createDataFrame(rows, "line_key long, store string, sales double")
     once = harmonise_stores(tx)
     got = {r.raw_store: r.store for r in once.collect()}
@@ -47,7 +49,8 @@ def test_spellings_of_a_store_get_one_label(spark):
 def test_cohorts_count_calendar_months(spark):
     day = dt.datetime
     rows = [("a", day(2014, 1, 31, 23)), ("a", day(2014, 2, 1)), ("a", day(2014, 2, 1)), ("b", day(2014, 1, 1)),
-            ("b", day(2015, 1, 1)), ("c", day(2013, 12, 31)), ("c", day(2014, 1, 1)), (None, day(2014, 1, 1)), ("d", None)]
+            ("b", day(2015, 1, 1)), ("c", day(2013, 12, 31)), ("c", day(2014, 1, 1)), (None, day(2014, 1, 1)),
+            ("d", None)]
     tx = spark.createDataFrame(rows, "customer_id string, order_ts timestamp_ntz")
     got = {tuple(r) for r in cohort_retention(tx).collect()}
     january, december = dt.date(2014, 1, 1), dt.date(2013, 12, 1)
@@ -59,7 +62,8 @@ def test_cohorts_count_calendar_months(spark):
 def test_contacts_are_customers_of_playbook_stores(spark):
     tx = spark.createDataFrame([("a", "Grifos"), ("a", "Grifos"), ("a", "Super"), ("a", "grifos"), ("b", " Grifos"),
                                 ("c", "Super"), (None, "Grifos"), ("d", None)], "customer_id string, store string")
-    segments = spark.createDataFrame([("a", "Leales"), ("b", "Leales"), ("c", "En riesgo")], "customer_id string, segment string")
+    segments = spark.createDataFrame([("a", "Leales"), ("b", "Leales"), ("c", "En riesgo")],
+                                     "customer_id string, segment string")
     offer = ("Leales", "Grifos", "08:00", "Café gratis", "SMS")
     offers = spark.createDataFrame([offer, offer, ("Leales", "Super", "09:00", "2x1", "Email")],
                                    "segment string, store string, time_slot string, offer string, channel string")
@@ -67,3 +71,13 @@ def test_contacts_are_customers_of_playbook_stores(spark):
     assert [tuple(r)[:5] for r in got] == [("a", "Leales", "Grifos", "08:00", "Café gratis"),
                                           ("a", "Leales", "Super", "09:00", "2x1")]
     assert got[0].message == "¡Hola Leales! Café gratis. Disponible en Grifos. ¡Aprovecha hoy!"
+
+
+def test_a_tenth_of_every_segment_is_held_back(spark):
+    rows = [(f"c{k}", "big" if k < 95 else "small") for k in range(104)]
+    segments = spark.createDataFrame(rows, "customer_id string, segment string")
+    draws = [{r.customer_id for r in campaigns.holdout(table, seed=seed).where("control").collect()}
+             for table, seed in ((segments, 1), (segments.orderBy(F.desc("customer_id")), 1), (segments, 2))]
+    assert len(draws[0]) == 9 and all(int(c[1:]) < 95 for c in draws[0])
+    assert draws[0] == draws[1] != draws[2]
+    assert campaigns.holdout(segments).count() == 104
