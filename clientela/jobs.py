@@ -23,7 +23,7 @@ from clientela.operators import (baskets, campaigns, clustering, filters, profil
 from clientela.plans import history, incremental, reconciliation, reports
 from clientela.schema import DEFAULT_AS_OF, TXN_LINES_SCHEMA
 from clientela.session import materialize, work_dir
-from clientela.sources.csv import read_csv_text, write_campaign_csv, write_rfm_csv
+from clientela.sources.csv import dated_folder, read_csv_text, write_campaign_csv, write_rfm_csv
 from clientela.sources.tables import (parse_transactions, read_table, read_transactions,
                                       table_glob, write_transactions)
 from clientela.sources import workbooks
@@ -418,18 +418,22 @@ def campaign_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the additive customer table as CSV and return the rows read back."""
+    """Write the additive customer table as CSV and return the rows read back.
+
+    Every run puts its files into a dated folder of its own below ``out_dir``:
+    the newest is the current export, and earlier ones are left alone.
+    """
     customers = _additive(spark, data_dir)
-    path = out_dir or work_dir(spark, "rfm-csv")
+    path = dated_folder(out_dir) if out_dir else work_dir(spark, "rfm-csv")
     write_rfm_csv(customers, path)
     return read_csv_text(spark, path, customers.columns)
 
 
 def campaign_csv_export(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Write the promotion grid as CSV and return the rows read back."""
+    """Write the promotion grid as CSV, dated like the other exports, and return the rows read back."""
     grid = promotion_grid(spark, data_dir)
-    path = out_dir or work_dir(spark, "promotion-csv")
+    path = dated_folder(out_dir) if out_dir else work_dir(spark, "promotion-csv")
     write_campaign_csv(grid, path)
     return read_csv_text(spark, path, grid.columns)
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from clientela import jobs
 from clientela.sources.csv import as_text, read_csv_text, write_csv
 
 
@@ -32,3 +33,12 @@ def test_command_line(spark, data_root):
     out = os.path.join(tempfile.mkdtemp(prefix="clientela-cli-"), "stores")
     assert main(["sales_by_store", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_an_export_can_be_repeated(spark, data_root, tmp_path):
+    out = tmp_path / "exports"
+    for run in (1, 2):
+        rows = jobs.campaign_csv_export(spark, f"{data_root}/sf0.001", str(out)).count()
+        assert len(list(out.iterdir())) == run
+    current = read_csv_text(spark, str(max(out.iterdir())), ["store", "hour_label", "strategy"])
+    assert current.count() == rows > 0
