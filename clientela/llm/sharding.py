@@ -19,6 +19,8 @@ from clientela.sources.tables import read_table
 SHARDS, PLACES, SLACK = 24, 128, 0.001
 #: The ring has this many arcs (as a power of two); a fuller arc is cut into parts.
 _ARC_BITS, _PARTS = 14, 1000
+#: Equal texts stay together up to this share of a shard.
+COPIES_SHARE = 0.05
 
 
 def assign_cells(loads: list[tuple[int, int]], shards: int = SHARDS, places: int = PLACES,
@@ -56,23 +58,29 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, places: int = PLACES,
     ``size`` is the text's UTF-8 bytes plus 8; shards are equal in it up to
     ``slack``.  ``slot`` numbers the documents of a shard from 0 without gaps.
     The plan works on the loads of ring arcs, whose number is fixed; an arc
-    that holds much, such as that of a text with very many copies, is first
-    cut by document id.  Null texts count as empty.
+    that holds much is first cut by more digits of the text's hash, so equal
+    texts share a shard.  Only a text whose copies would fill over
+    ``COPIES_SHARE`` of one is spread by document id.  Large parts are placed
+    first and small ones even the shards out.  Null texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
     slim = checkpointed(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - _ARC_BITS).alias("arc")))
+        F.xxhash64(text).alias("hash")).withColumn("arc", F.shiftrightunsigned("hash", 64 - _ARC_BITS)))
     arcs = slim.groupBy("arc").agg(F.sum("size").alias("load")).toPandas()
     most = max(int(arcs["load"].sum()) // (shards * _PARTS), 1)
     arcs["parts"] = -(-arcs["load"] // most)
     session = docs.sparkSession
     parts = session.createDataFrame(arcs[["arc", "parts"]].astype("int64"), "arc long, parts long")
-    cells = (slim.join(F.broadcast(parts), "arc")
-             .withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")).drop("parts"))
+    # At most shards / COPIES_SHARE texts.
+    spread = slim.groupBy("hash").agg(F.sum("size").alias("load")).where(
+        F.col("load") > int(most * _PARTS * COPIES_SHARE)).select("hash", F.ceil(F.col("load") / most).alias("pieces"))
+    part = F.expr("if(pieces is null, pmod(hash, parts), -1 - pmod(xxhash64(doc_id), pieces))")
+    cells = (slim.join(F.broadcast(parts), "arc").join(F.broadcast(spread), "hash", "left")
+             .withColumn("part", part).drop("parts", "pieces", "hash"))
     loads = (cells.groupBy("arc", "part").agg(F.sum("size").alias("load"), F.count("*").alias("rows"))
-             .toPandas().astype("int64").sort_values(["arc", "part"], ignore_index=True))
+             .toPandas().astype("int64").sort_values(["load", "arc", "part"], ascending=False, ignore_index=True))
     loads["shard"] = pd.Series(assign_cells(list(zip(loads["arc"], loads["load"])), shards, places, slack),
                                dtype="int64")
     loads["before"] = loads.groupby("shard")["rows"].cumsum() - loads["rows"]

@@ -57,7 +57,8 @@ def test_damaged_archives_are_refused():
 
 
 def test_shards_are_full_gapless_and_stable(spark, tmp_path):
-    texts = ["copy " * 20] * 1500 + [f"text {k} " * (k % 40) for k in range(3000)] + [None, "", "é" * 900]
+    pairs = [f"pair {k} " * 90 for k in range(40)] * 2
+    texts = ["copy " * 20] * 1500 + [f"text {k} " * (k % 40) for k in range(3000)] + [None, "", "é" * 900] + pairs
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("size", F.lit("x"))
     table.write.parquet(f"{tmp_path}/a/documents.parquet")
     table.limit(0).write.parquet(f"{tmp_path}/b/documents.parquet")
@@ -69,6 +70,8 @@ def test_shards_are_full_gapless_and_stable(spark, tmp_path):
         assert (r.size, r.text_crc32, r.grown_shard) == (len(data) + 8, zlib.crc32(data), None)
         loads[r.shard] += r.size
         slots[r.shard].append(r.slot)
+    home = {r.doc_id: r.shard for r in rows}
+    assert all(home[len(texts) - 80 + k] == home[len(texts) - 40 + k] for k in range(40))
     assert set(loads) == set(range(24)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     mean = sum(loads.values()) / 24
     assert max(loads.values()) < 1.02 * mean and min(loads.values()) > 0.9 * mean
