@@ -91,6 +91,19 @@ def test_rounds_give_the_same_tree(spark):
     assert [r.cluster for r in labels] == clustering.cut_tree(n, want, 12).tolist()
 
 
+def test_regions_merge_most_clusters_without_further_rounds(spark, monkeypatch):
+    points = np.random.default_rng(13).normal(size=(6000, 3)) * np.array([300.0, 50.0, 900.0])
+    customers = spark.createDataFrame([(f"c{i:05d}", *map(float, p)) for i, p in enumerate(points)],
+                                      "customer_id string, recency double, frequency double, monetary double")
+    stored, keep = [], clustering.checkpointed
+    monkeypatch.setattr(clustering, "checkpointed", lambda df: stored.append(1) or keep(df))
+    tree = clustering.ward_model(customers, finish=600, tile_clusters=1500)[2].orderBy("step").collect()
+    assert len(stored) < 10
+    want = clustering.greedy_ward(points)
+    assert [(r.left_id, r.right_id, r.size) for r in tree] == [(a, b, s) for a, b, _, s in want]
+    assert np.allclose([r.height for r in tree], [h for _, _, h, _ in want])
+
+
 def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[10, 5, 100], [300, 2, 9000], [900, 40, 50000]])
