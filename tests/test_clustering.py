@@ -104,6 +104,18 @@ def test_regions_merge_most_clusters_without_further_rounds(spark, monkeypatch):
     assert np.allclose([r.height for r in tree], [h for _, _, h, _ in want])
 
 
+def test_labels_climb_the_tree_from_merged_clusters_only(spark, monkeypatch):
+    points = np.random.default_rng(17).normal(size=(300, 3))
+    merges = clustering.greedy_ward(points)
+    leaves = spark.createDataFrame([(f"c{i:03d}", i) for i in range(300)], "customer_id string, leaf long")
+    stored, keep = [], clustering.checkpointed
+    monkeypatch.setattr(clustering, "checkpointed", lambda df: stored.append(keep(df)) or stored[-1])
+    for p in (1, 12, 300):
+        labels = clustering.cluster_labels(leaves, 300, clustering.tree_table(spark, 300, merges), p)
+        assert [r.cluster for r in labels.orderBy("customer_id").collect()] == clustering.cut_tree(300, merges, p).tolist()
+    assert max(df.count() for df in stored) == 300
+
+
 def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[10, 5, 100], [300, 2, 9000], [900, 40, 50000]])
