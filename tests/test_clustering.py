@@ -116,6 +116,20 @@ def test_labels_climb_the_tree_from_merged_clusters_only(spark, monkeypatch):
     assert max(df.count() for df in stored) == 300
 
 
+def test_sizes_of_clusters_merged_by_region(spark, monkeypatch):
+    points = np.random.default_rng(19).normal(size=(1500, 3)) * np.array([300.0, 50.0, 900.0])
+    customers = spark.createDataFrame([(f"c{i:04d}", *map(float, p), i % 13 + 3) for i, p in enumerate(points)],
+                                      "customer_id string, recency double, frequency double, monetary double, rfm_score int")
+    stored, keep = [], clustering.checkpointed
+    monkeypatch.setattr(clustering, "checkpointed", lambda df: stored.append(1) or keep(df))
+    model = clustering.ward_model(customers, finish=300, tile_clusters=800)
+    assert len(stored) < 10
+    labelled = clustering.cluster_labels(*model)
+    want = clustering.cut_tree(1500, clustering.greedy_ward(points), 12)
+    sizes = {r.cluster: r.cluster_size for r in clustering.cluster_sizes(labelled).collect()}
+    assert sizes == {c: int((want == c).sum()) for c in range(1, 13)}
+
+
 def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[10, 5, 100], [300, 2, 9000], [900, 40, 50000]])
