@@ -116,7 +116,7 @@ def test_labels_climb_the_tree_from_merged_clusters_only(spark, monkeypatch):
     assert max(df.count() for df in stored) == 300
 
 
-def test_sizes_of_clusters_merged_by_region(spark, monkeypatch):
+def test_sizes_and_profiles_of_clusters_merged_by_region(spark, monkeypatch):
     points = np.random.default_rng(19).normal(size=(1500, 3)) * np.array([300.0, 50.0, 900.0])
     customers = spark.createDataFrame([(f"c{i:04d}", *map(float, p), i % 13 + 3) for i, p in enumerate(points)],
                                       "customer_id string, recency double, frequency double, monetary double, rfm_score int")
@@ -128,6 +128,11 @@ def test_sizes_of_clusters_merged_by_region(spark, monkeypatch):
     want = clustering.cut_tree(1500, clustering.greedy_ward(points), 12)
     sizes = {r.cluster: r.cluster_size for r in clustering.cluster_sizes(labelled).collect()}
     assert sizes == {c: int((want == c).sum()) for c in range(1, 13)}
+    scores = np.arange(1500) % 13 + 3
+    for r in clustering.cluster_profiles(labelled.join(customers, "customer_id")).collect():
+        own = want == r.cluster
+        assert r.customers == own.sum() and r.mean_score == pytest.approx(scores[own].mean())
+        assert [r.mean_recency, r.mean_frequency, r.mean_monetary] == pytest.approx(points[own].mean(0).tolist())
 
 
 def test_micro_clusters_of_separate_groups_match_the_exact_tree(spark):
