@@ -104,6 +104,18 @@ def test_regions_merge_most_clusters_without_further_rounds(spark, monkeypatch):
     assert np.allclose([r.height for r in tree], [h for _, _, h, _ in want])
 
 
+def test_clusters_look_for_neighbours_only_nearby(monkeypatch):
+    n, compared, keep = 4000, [], clustering._nearest
+    points = np.random.default_rng(23).normal(size=(n, 3)) * np.array([300.0, 50.0, 900.0])
+    monkeypatch.setattr(clustering, "_nearest", lambda own, sizes, nodes, others, *rest:
+                        compared.append(len(own) * len(others)) or keep(own, sizes, nodes, others, *rest))
+    region = clustering._Region(points, np.ones(n), np.arange(n), np.zeros(n), 1.0)
+    everywhere = np.full(3, np.inf)
+    assert len(region.merge(-everywhere, everywhere)) == 1
+    assert sorted(region.heights[n:]) == pytest.approx([h for _, _, h, _ in clustering.greedy_ward(points)])
+    assert sum(compared) < 1000 * n
+
+
 def test_labels_climb_the_tree_from_merged_clusters_only(spark, monkeypatch):
     points = np.random.default_rng(17).normal(size=(300, 3))
     merges = clustering.greedy_ward(points)
