@@ -116,6 +116,14 @@ def test_clusters_look_for_neighbours_only_nearby(monkeypatch):
     assert sum(compared) < 1000 * n
 
 
+def test_regions_are_spread_over_tasks(spark):
+    points = np.random.default_rng(29).normal(size=(800, 3))
+    live = spark.createDataFrame([(i, 1.0, 0.0, *map(float, p)) for i, p in enumerate(points)],
+                                 "node long, size double, height double, recency double, frequency double, monetary double")
+    seen = clustering._merge_regions(live, 800, 1, ["recency", "frequency", "monetary"], 50)
+    assert seen.withColumn("task", F.spark_partition_id()).select("task").distinct().count() > 8
+
+
 def test_labels_climb_the_tree_from_merged_clusters_only(spark, monkeypatch):
     points = np.random.default_rng(17).normal(size=(300, 3))
     merges = clustering.greedy_ward(points)
