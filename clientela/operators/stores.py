code_rfm_segmentation: sum sales per segment once for both grids

Symptom: The store and hour grids each went over all transactions twice and joined every customer again each time.
Evidence: For 3,000,000 sheet rows the plans held 5 scans of the transactions, 31 exchanges and 8 joins, and read 5,753,088 rows.
Fix: Sales per store, hour and segment are summed in one pass with one customer join and stored; both grids add up that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 618 s, shuffle 1.35 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 2.50 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 436 -> 504 MB; at 6 GB of input CPU 3726 -> 2213 s, shuffle 11.69 -> 8.61 GB, spill 0.41 -> 0.00 GB, read 47.71 -> 15.00 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 839 -> 608 s, shuffle 1.40 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 2.45 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -130,18 +130,31 @@ def segment_sales_matrix(tx: DataFrame, segments: DataFrame, by: str,
     return wide.na.fill(0, subset=list(names))
 
 
-def segment_sales_grid(tx: DataFrame, segments: DataFrame, by: str,
+def segment_sales(tx: DataFrame, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sales per segment and combination of ``keys``, null keys kept.
+
+    Each customer is first reduced to one row per combination, so an account
+    with very many rows adds few rows to the join.
+    """
+    per_customer = (tx.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id", *keys).agg(money_sum().alias("sales")))
+    return (per_customer.join(segments.select("customer_id", "segment"), "customer_id")
+            .groupBy(*keys, "segment").agg(money_sum().alias("sales")))
+
+
+def segment_sales_grid(tx: DataFrame, segments: DataFrame | None, by: str,
                        names: Sequence[str] = SEGMENTS) -> DataFrame:
-    """Long form of :func:`segment_sales_matrix`: every (``by``, segment) cell, 0 for holes."""
-    per_customer = (tx.where(F.col("customer_id").isNotNull() & F.col(by).isNotNull())
-                    .groupBy("customer_id", by).agg(money_sum().alias("sales")))
-    cells = (per_customer.join(segments.select("customer_id", "segment"), "customer_id")
-             .groupBy(by, "segment").agg(money_sum().alias("sales")))
-    grid = cells.select(by).distinct().select(
-        by, F.explode(F.array(*[F.lit(s) for s in names])).alias("segment"))
-    return (grid.join(cells, [by, "segment"], "left")
-            .select(by, "segment", F.coalesce("sales", F.lit(0).cast("decimal(28,4)"))
-                    .alias("sales")))
+    """Long form of :func:`segment_sales_matrix`: every (``by``, segment) cell, 0 for holes.
+
+    Without ``segments``, ``tx`` is a table of :func:`segment_sales`, which
+    serves several grids.
+    """
+    kept = tx.where(F.col(by).isNotNull())
+    cells = kept if segments is None else segment_sales(kept, segments, [by])
+    sums = [money_sum(F.when(F.col("segment") == s, F.col("sales"))) for s in names]
+    row = F.array(*[F.struct(F.lit(s).alias("segment"), total.alias("sales"))
+                    for s, total in zip(names, sums)])
+    return cells.groupBy(by).agg(row.alias("_row")).select(by, F.inline("_row"))
 
 
 def segment_sizes(segments: DataFrame) -> DataFrame:

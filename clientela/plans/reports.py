@@ -98,11 +98,13 @@ def code_rfm_segmentation(tx: DataFrame, offers: DataFrame | None = None,
     customers = materialize(code_customers(tx, as_of), "code-customers")
     if customers_csv:
         write_rfm_csv(customers, customers_csv)
+    # A few rows per store and hour: both grids add them up instead of joining every customer again.
+    sold = materialize(ST.segment_sales(tx, customers, ["store", "hour"]), "segment-sales")
     out = {
         "customers": customers,
         "segment_sizes": ST.segment_sizes(customers),
-        "store_segment": ST.segment_sales_grid(tx, customers, "store"),
-        "hour_segment": ST.segment_sales_grid(tx, customers, "hour"),
+        "store_segment": ST.segment_sales_grid(sold, None, "store"),
+        "hour_segment": ST.segment_sales_grid(sold, None, "hour"),
     }
     if offers is not None:
         playbook = campaigns.segment_playbook(offers)
