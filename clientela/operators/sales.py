additive_rfm_report: sum sales once for all sales tables

Symptom: Store shares, hours, the category tree and the promotion grid each went over all transactions for a few rows of sums.
Evidence: For 3,000,000 sheet rows the plans scanned the transactions 9 times.
Fix: One pass sums sales per store, hour and category into a stored table, which the sales tables and the store list read; only customer metrics and the competitive map still read the transactions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 575 s, shuffle 0.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 3.42 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2453 -> 1877 s, shuffle 3.77 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 81.58 -> 20.53 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 353 -> 353 MB; with hot keys, at 1 GB of input CPU 702 -> 500 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 3.35 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -31,6 +31,15 @@ def sales_by(tx: DataFrame, *keys: str) -> DataFrame:
     return kept.groupBy(*keys).agg(money_sum().alias("sales"))
 
 
+def sales_summary(tx: DataFrame, keys: Sequence[str] = ("store", "hour", "category")) -> DataFrame:
+    """Sales per combination of those ``keys`` that ``tx`` has, null keys kept.
+
+    Every sales table over these keys, and every filter on them, gives the
+    same result on this small table as on the transactions.
+    """
+    return tx.groupBy(*[k for k in keys if k in tx.columns]).agg(money_sum().alias("sales"))
+
+
 def sales_by_store(tx: DataFrame) -> DataFrame:
     """Total sales per non-null store (rows with or without customer)."""
     return sales_by(tx, "store")

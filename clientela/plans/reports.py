@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators import campaigns, rfm as R, sales as S, stores as ST
-from clientela.operators.filters import filter_stores_hours, list_stores
+from clientela.operators.filters import filter_hours, filter_stores, filter_stores_hours, list_stores
 from clientela.schema import DEFAULT_AS_OF
 from clientela.session import materialize
 from clientela.sources.csv import write_campaign_csv, write_rfm_csv
@@ -63,8 +63,11 @@ def additive_rfm_report(tx: DataFrame, stores: Sequence[str | None] | None = Non
     filtered = filter_stores_hours(tx, stores, lo, hi)
     # Metrics are materialized inside; the scores are a projection over them.
     customers = additive_customers(filtered, as_of)
+    # Sales tables and the store list need no customers: they share one pass over the transactions.
+    summary = materialize(S.sales_summary(filter_stores(tx, stores)), "sales-summary")
+    sales = filter_hours(summary, lo, hi)
     if stores is None:
-        selected = list_stores(tx).where(F.col("store").isNotNull())
+        selected = list_stores(summary).where(F.col("store").isNotNull())
     else:
         selected = tx.sparkSession.createDataFrame(
             [(s,) for s in stores if s is not None], "store string")
@@ -74,12 +77,12 @@ def additive_rfm_report(tx: DataFrame, stores: Sequence[str | None] | None = Non
     return {
         "customers": customers,
         "histograms": metric_histogram(customers),
-        "store_share": S.store_sales_share(filtered),
-        "hour_store": S.sales_by_hour_store(filtered),
-        "hierarchy": S.sales_breakdown(filtered),
+        "store_share": S.store_sales_share(sales),
+        "hour_store": S.sales_by_hour_store(sales),
+        "hierarchy": S.sales_breakdown(sales),
         "competitive_map": ST.competitive_map(filtered, customers),
-        "peak_hours": S.peak_hours(filtered),
-        "valley_hours": S.valley_hours(filtered),
+        "peak_hours": S.peak_hours(sales),
+        "valley_hours": S.valley_hours(sales),
         "promotion_grid": grid,
     }
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from clientela.operators import stores as ST
+from clientela.operators import campaigns, sales as S, stores as ST
+from clientela.operators.filters import filter_stores_hours
 from clientela.plans import reports
 from clientela.schema import SEGMENTS
 from clientela.sources.tables import read_transactions
@@ -44,3 +45,18 @@ def test_segment_grids_share_one_pass_over_the_transactions(tx):
         assert _cells(out[name], by, "segment") == want
         assert _cells(ST.segment_sales_grid(tx, out["customers"], by), by, "segment") == want
         assert not _reads_transactions(out[name])
+
+
+@pytest.mark.parametrize("stores, lo, hi", [(None, 0, 23), (["Grifos", "Mercado", None], 4, 18)])
+def test_sales_tables_share_one_pass_over_the_transactions(spark, tx, stores, lo, hi):
+    out = reports.additive_rfm_report(tx, stores, lo, hi)
+    rows = filter_stores_hours(tx, stores, lo, hi)
+    chosen = tx.select("store").distinct() if stores is None else spark.createDataFrame(
+        [(s,) for s in stores], "store string")
+    want = {"store_share": S.store_sales_share(rows), "hour_store": S.sales_by_hour_store(rows),
+            "hierarchy": S.sales_breakdown(rows), "peak_hours": S.peak_hours(rows),
+            "valley_hours": S.valley_hours(rows), "promotion_grid": campaigns.promotion_grid(chosen, lo, hi)}
+    for name, table in want.items():
+        assert out[name].dtypes == table.dtypes
+        assert sorted(map(repr, out[name].collect())) == sorted(map(repr, table.collect())), name
+        assert not _reads_transactions(out[name]), name
