additive_rfm_report: keep only the columns that reports read

Symptom: Parsing the rows and keeping them in memory took about half of the report's CPU time.
Evidence: The kept table also held line key, source file and landing time, which no report table uses.
Fix: run_report drops these three columns before it keeps the transactions, for every report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 575 s, shuffle 0.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 3.42 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2453 -> 1877 s, shuffle 3.77 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 81.58 -> 20.53 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 353 -> 353 MB; with hot keys, at 1 GB of input CPU 702 -> 500 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 3.35 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -23,6 +23,9 @@ ADDITIVE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r", "f",
 CODE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r", "f", "m", "rfm_code",
                 "segment", "recommendation"]
 
+#: Where a row was landed from; no report reads these columns.
+LANDING_COLUMNS = ["line_key", "source_file", "loaded_at"]
+
 
 def additive_customers(tx: DataFrame, as_of: _dt.datetime | None = DEFAULT_AS_OF,
                        keep: bool = True) -> DataFrame:
@@ -154,10 +157,10 @@ def write_tables(tables: dict[str, DataFrame], root: str, skip: Sequence[str] =
 def run_report(build, tx: DataFrame, root: str, *args, **kwargs) -> dict[str, DataFrame]:
     """Build a report over ``tx`` kept in memory, write all its tables, release ``tx``.
 
-    Every side table scans the same rows, so they are parsed once.  Returns
-    the written tables read back.
+    Several tables scan the same rows, so they are parsed once, without the
+    columns of :data:`LANDING_COLUMNS`.  Returns the written tables read back.
     """
-    kept = tx.persist()
+    kept = tx.drop(*LANDING_COLUMNS).persist()
     try:
         tables = build(kept, *args, **kwargs)
         write_tables(tables, root)

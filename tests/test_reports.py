@@ -60,3 +60,15 @@ def test_sales_tables_share_one_pass_over_the_transactions(spark, tx, stores, lo
         assert out[name].dtypes == table.dtypes
         assert sorted(map(repr, out[name].collect())) == sorted(map(repr, table.collect())), name
         assert not _reads_transactions(out[name]), name
+
+
+def test_reports_keep_only_the_columns_they_read(tx, tmp_path):
+    seen = []
+
+    def build(kept):
+        seen.extend(kept.columns)
+        assert kept.is_cached
+        return {"stores": S.sales_by_store(kept)}
+
+    reports.run_report(build, tx, str(tmp_path / "report"))
+    assert seen == ["order_id", "customer_id", "order_ts", "hour", "store", "category", "sales"]
