customer_profiles: count each kind of usual value on its own

Symptom: Tasks spilled when memory was short, because they held the distinct stores, hours and categories of all orders in one table.
Evidence: For 3,000,000 sheet rows the lines were tripled before the count; the largest task held 134 MB.
Fix: Stores, hours and categories are counted apart, each from the columns it needs; only the counts come together per customer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 870 -> 934 s, shuffle 3.77 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.97 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 3885 -> 3815 s, shuffle 22.86 -> 20.12 GB, spill 4.66 -> 0.00 GB, read 4.51 -> 5.81 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 977 -> 996 s, shuffle 3.88 -> 3.51 GB, spill 0.93 -> 0.00 GB, read 0.79 -> 1.03 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -14,17 +14,19 @@ def usual_values(tx: DataFrame) -> DataFrame:
     """The store, hour and category found in the most of each customer's orders.
 
     An order counts once for every value that it holds.  Ties go to the lower
-    hour and to the text that comes first in byte order.
+    hour and to the text that comes first in byte order.  Each kind of value is
+    counted on its own, from the few columns it needs, so that a task holds
+    the distinct values of one kind only.
     """
-    def value(kind: str, number: str, text: str) -> F.Column:
-        return F.struct(F.lit(kind).alias("kind"), F.expr(number).cast("int").alias("number"),
-                        F.expr(text).cast("string").alias("text"))
-
-    values = F.explode(F.array(value("store", "null", "store"), value("hour", "hour", "null"),
-                               value("category", "null", "category"))).alias("v")
-    held = (tx.where("customer_id is not null and order_id is not null").select("customer_id", "order_id", values)
-            .select("customer_id", "order_id", "v.*").where("number is not null or text is not null").distinct())
-    counts = held.groupBy("customer_id", "kind", "number", "text").agg((-F.count("*")).alias("rank"))
+    def count(kind: str, number: str, text: str) -> DataFrame:
+        held = (tx.where("customer_id is not null and order_id is not null").where(F.col(kind).isNotNull())
+                .select("customer_id", "order_id", kind).distinct())
+        return held.groupBy("customer_id", kind).agg((-F.count("*")).alias("rank")).select(
+            "customer_id", F.lit(kind).alias("kind"), F.expr(number).cast("int").alias("number"),
+            F.expr(text).cast("string").alias("text"), "rank")
+
+    counts = (count("store", "null", "store").unionByName(count("hour", "hour", "null"))
+              .unionByName(count("category", "null", "category")))
 
     def first(kind: str, field: str) -> F.Column:
         best = F.min(F.when(F.col("kind") == kind, F.struct("rank", field)))
